@@ -1,0 +1,72 @@
+"""An independent, row-at-a-time decoder of stringified catalog rows, used only to check
+the Spark decoding on whole tables. It follows the same grammar written out in Python.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+PAIR_RECORD = re.compile(r"\{(\s*\}|\s*\w+=(?![{\[])[^,}\]]+(,\s*\w+=(?![{\[])[^,}\]]+)*\})")
+PAIR = re.compile(r"(\w+)=([^,}\]]+)")
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def record(text, fields):
+    """(ok, {field: text-or-None})"""
+    if text is None:
+        return False, {f: None for f in fields}
+    if re.match(r"\s*\{\s*[\"']", text):
+        try:
+            obj = json.loads(text.replace("'", '"'))
+        except ValueError:
+            return False, {f: None for f in fields}
+        if not isinstance(obj, dict):
+            return False, {f: None for f in fields}
+        out = {}
+        for f in fields:
+            v = obj.get(f)
+            out[f] = None if v is None else (v if isinstance(v, str) else json.dumps(v))
+        return True, out
+    if not PAIR_RECORD.fullmatch(text):
+        return False, {f: None for f in fields}
+    found = {}
+    for k, v in PAIR.findall(text):
+        found[k] = v
+    return True, {f: (None if found.get(f) in (None, "null") else found.get(f)) for f in fields}
+
+
+def number(text):
+    if text is None:
+        return None
+    t = text.strip()
+    if not NUMBER.fullmatch(t):
+        return None
+    try:
+        return Decimal(t)
+    except InvalidOperation:
+        return None
+
+
+def money(text):
+    n = number(text)
+    return None if n is None else n.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def items(text):
+    """None when unusable, else a list of (product_id, price, valid) or None for a null element."""
+    if text is None or not re.fullmatch(
+            r"\[\s*((null|\{[^{}]*\})(\s*,\s*(null|\{[^{}]*\}))*)?\s*\]", text):
+        return None
+    out = []
+    for piece in re.findall(r"(null|\{[^{}]*\})", text):
+        if piece == "null":
+            out.append(None)
+            continue
+        ok, rec = record(piece, ["product_id", "price"])
+        if not ok:
+            return None
+        pid, price = rec["product_id"], money(rec["price"])
+        out.append((pid, price, pid is not None and pid != "" and price is not None))
+    return out
