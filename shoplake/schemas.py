@@ -104,6 +104,13 @@ LANDED_INVENTORY = _struct(
 )
 LANDED_REPORTS = REPORTS
 
+# The open ``data`` attribute of exported products, moved to a side table on landing.
+EXPORT_PRODUCT_DATA = _struct(
+    ("brand", StringType()),
+    ("spec", _struct(("color", StringType()), ("size", StringType()))),
+    ("tags", ArrayType(StringType())),
+)
+
 LANDED_TABLES = {
     "orders": LANDED_ORDERS,
     "billing": LANDED_BILLING,
