@@ -34,11 +34,12 @@ def latest_orders(orders: DataFrame) -> DataFrame:
 def paid_by_order(billing: DataFrame) -> DataFrame:
     """Per order id: distinct invoices and the paid amount over distinct billing rows.
 
-    Exact repeats count once. The rows are hash-partitioned on order_id once; both the
-    de-duplication and the per-order aggregate reuse that partitioning.
+    Exact repeats count once. De-duplication shuffles on the whole row and the
+    per-order aggregate combines map-side, so an order id with a very large number of
+    billing rows is still spread over many tasks.
     """
     is_paid = F.upper(F.trim(F.col("status"))) == F.lit("PAID")
-    rows = billing.where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
+    rows = billing.where(F.col("order_id").isNotNull()).dropDuplicates()
     return rows.groupBy("order_id").agg(
         F.countDistinct("invoice_id").alias("invoices"),
         F.sum(F.when(is_paid, F.col("payment_details.amount"))).alias("paid_total"),

@@ -37,12 +37,11 @@ def tenant_activity_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_report(name: str, df: DataFrame, key: str) -> DataFrame:
     """Rows, distinct rows, distinct keys (NULL as one) and keys with several distinct rows.
 
-    The table is hash-partitioned on its key once; the distinct-row and per-key
-    aggregations both reuse that partitioning.
+    Distinct rows are found by shuffling on the whole row, and the per-key counts
+    combine map-side, so a key with a very large share of the rows is never gathered
+    in one task.
     """
-    distinct_rows = (
-        df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    )
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = distinct_rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows"))
     return per_key.agg(

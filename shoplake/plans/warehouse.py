@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import dump_warehouse as dw
@@ -40,17 +39,17 @@ class LoadStatus:
 
 
 def _load(spark, target, name, build, keys, after_table) -> tuple[str, int, int, str | None]:
+    """Build and append one table: 'ok' when rows were written or refused, 'empty' when the
+    build has no rows (nothing is written), 'failed' when building or writing raised."""
     try:
         df = build()
         columns = WH_SCHEMAS[name].fieldNames()
-        if df.isEmpty():
-            result = ("empty", 0, 0, None)
-        elif keys and name in keys:
+        if keys and name in keys:
             written, refused = keyed_append(spark, target, df, name, columns, keys[name],
                                             schema=WH_SCHEMAS[name])
-            result = ("ok", written, refused, None)
         else:
-            result = ("ok", append(target, df, name, columns), 0, None)
+            written, refused = append(target, df, name, columns), 0
+        result = ("ok" if written + refused > 0 else "empty", written, refused, None)
     except Exception as exc:  # isolation: a failing table must not stop the others
         result = ("failed", 0, 0, f"{type(exc).__name__}: {exc}")
     if after_table is not None:
@@ -63,9 +62,7 @@ def _build(spark: SparkSession, target: WarehouseTarget, builders: dict, rejects
            after_table=None) -> list[LoadStatus]:
     reject_counts: dict[str, int] = {}
     try:
-        counts = rejects_df.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()
-        reject_counts = {r.source: r.n for r in counts}
-        write_rejects(target, rejects_df)
+        _, reject_counts = write_rejects(target, rejects_df, sources=sorted(set(reject_source.values())))
     except Exception:  # the tables still load when the rejects record cannot be written
         reject_counts = {}
     out = []

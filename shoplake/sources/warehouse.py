@@ -61,12 +61,25 @@ class WarehouseTarget:
 
 def append(target: WarehouseTarget, df: DataFrame, table: str, columns: list[str]) -> int:
     """Append ``df``'s ``columns`` (by name) to ``table``; returns rows written, 0 for an empty batch."""
+    return append_counted(target, df, table, columns)[0]
+
+
+def append_counted(target: WarehouseTarget, df: DataFrame, table: str, columns: list[str],
+                   count_by: str | None = None, groups: list[str] | None = None) -> tuple[int, dict]:
+    """Append like ``append`` and also count the written rows per value of ``count_by``.
+
+    The counts are observed on the write itself, so the batch is computed once for
+    writing and counting (plus a cheap first-row probe that skips empty batches).
+    """
     batch = df.select(*columns)
     if batch.isEmpty():
-        return 0
+        return 0, {g: 0 for g in groups or []}
     observed = Observation(f"append_{table}")
-    target.write(batch.observe(observed, F.count(F.lit(1)).alias("rows")), table)
-    return int(observed.get["rows"])
+    exprs = [F.count(F.lit(1)).alias("__rows")]
+    exprs += [F.count_if(F.col(count_by) == F.lit(g)).alias(g) for g in groups or []]
+    target.write(batch.observe(observed, *exprs), table)
+    metrics = observed.get
+    return int(metrics["__rows"]), {g: int(metrics[g]) for g in groups or []}
 
 
 def _key_text(keys: list[str]):
@@ -106,7 +119,8 @@ def keyed_split(batch: DataFrame, keys: list[str], required: list[str],
         refused_parts.append(_null_safe_join(complete, known, keys, "left_semi"))
         complete = _null_safe_join(complete, known, keys, "left_anti")
 
-    distinct = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    # Both the accepted and the refused rows derive from this aggregate; keep it for both.
+    distinct = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).persist()
     kept = (distinct.groupBy(*keys)
             .agg(F.min(F.struct(*[F.col(c) for c in others], F.col("__n"))).alias("__k"))
             .select(*keys, *[F.col("__k")[c].alias(c) for c in others], F.col("__k.__n").alias("__n")))
@@ -125,7 +139,7 @@ def keyed_split(batch: DataFrame, keys: list[str], required: list[str],
     refused = refused_parts[0]
     for part in refused_parts[1:]:
         refused = refused.unionByName(part)
-    return accepted, refused
+    return accepted, refused, distinct
 
 
 def constraint_rejects(refused: DataFrame, source: str, keys: list[str]) -> DataFrame:
@@ -145,11 +159,16 @@ def keyed_append(spark: SparkSession, target: WarehouseTarget, df: DataFrame, ta
     """
     batch = df.select(*columns)
     existing = target.read(spark, table, schema)
-    accepted, refused = keyed_split(batch, keys, list(required or keys), existing)
-    refused_count = write_rejects(target, constraint_rejects(refused, table, keys), rejects_table)
-    written = append(target, accepted, table, columns)
+    accepted, refused, cached = keyed_split(batch, keys, list(required or keys), existing)
+    try:
+        refused_count, _ = write_rejects(target, constraint_rejects(refused, table, keys), rejects_table)
+        written = append(target, accepted, table, columns)
+    finally:
+        cached.unpersist()
     return written, refused_count
 
 
-def write_rejects(target: WarehouseTarget, rejects: DataFrame, table: str = "Rejects") -> int:
-    return append(target, rejects, table, schemas.REJECTS.fieldNames())
+def write_rejects(target: WarehouseTarget, rejects: DataFrame, table: str = "Rejects",
+                  sources: list[str] | None = None) -> tuple[int, dict]:
+    """Append rejects rows; returns (rows written, rows per source for ``sources``)."""
+    return append_counted(target, rejects, table, schemas.REJECTS.fieldNames(), "source", sources)

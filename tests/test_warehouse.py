@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoplake import schemas
