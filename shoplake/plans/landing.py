@@ -11,7 +11,6 @@ second pass over the data is needed.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from .. import schemas
 from ..operators.flatten import flatten_struct
-from ..sources.kv_export import attribute_tags, decode_items
+from ..sources.kv_export import attribute_tags, decode_items, inferred_target
 from ..sources.lake import read_lake_table, table_dir, write_lake_table
 from ..functions.timestamps import epoch_millis
 from ..session import fresh_work_dir
@@ -57,6 +56,22 @@ def decode_table(lines: DataFrame, source_table: str,
     }
 
 
+def decode_inferred(lines: DataFrame) -> dict[str, DataFrame]:
+    """Decode export lines with a schema inferred from them (no declared schema).
+
+    Columns are the union of the items' attributes. When the lines carry both a
+    ``data`` object and a ``product_id``, ``data``'s leaves go to a side table keyed by
+    ``product_id`` and ``data`` leaves the main table; otherwise ``data`` stays.
+    """
+    target = inferred_target(lines)
+    decoded = decode_items(lines, target)
+    names = target.fieldNames()
+    if "data" in names and "product_id" in names and isinstance(target["data"].dataType, StructType):
+        return {"main": decoded.drop("data"),
+                "data": flatten_struct(decoded, "data", ["product_id"])}
+    return {"main": decoded}
+
+
 def land_table(exports: DataFrame, source_table: str, lake_root: str) -> int:
     """Land one source table's export lines into the lake; returns the rows written."""
     frames = decode_table(export_lines(exports, source_table), source_table)
@@ -185,10 +200,6 @@ def lake_row_counts(spark: SparkSession, lake_root: str, tables: list[str]) -> D
     return out
 
 
-def describe(statuses: list[TableStatus]) -> str:
-    return json.dumps([s.__dict__ for s in statuses])
-
-
 # Jobs taking (spark, root), where root holds the ``kv_exports`` table. Jobs that
 # write use a fresh folder under the session's shared checkpoint root and return
 # what they read back from the lake.
@@ -252,3 +263,8 @@ def run_incremental_land(spark: SparkSession, root: str) -> DataFrame:
 def run_lake_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return lake_roundtrip(spark, read_lake(spark, root, "shop_orders"),
                           fresh_work_dir(spark, "roundtrip"))
+
+
+def run_land_export_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """The products export landed with a schema inferred from its own lines."""
+    return decode_inferred(export_lines(_exports(spark, root), "products"))["main"]

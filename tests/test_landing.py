@@ -249,3 +249,28 @@ def test_lake_roundtrip_is_lossless(spark, data_root):
     actual = spark_rows(landing.run_lake_roundtrip(spark, data_root))
     exp = plain_rows(duckdb_over(data_root).execute("SELECT * FROM shop_orders").fetchall())
     assert_same_rows(actual, exp)
+
+
+@pytest.mark.parametrize("root", _roots(), ids=["sf0.01", "odd"])
+def test_inferred_landing_equals_declared(spark, root):
+    from pyspark.sql import functions as F
+    inferred = landing.run_land_export_inferred(spark, root)
+    assert "data" not in inferred.columns
+    assert {"product_id", "name", "price", "aliases", "thumb", "created_at"} <= set(inferred.columns)
+    declared = landing.run_land_products_export(spark, root)
+    cols = ["product_id", "tenant_id", "name", "description", "aliases", "thumb", "created_at"]
+    left = spark_rows(inferred.select(*cols, F.col("price").cast("double").alias("price")))
+    right = spark_rows(declared.select(*cols, "price"))
+    assert_same_rows(left, right)
+
+
+def test_register_lake_views(spark, small_root):
+    from shoplake import schemas
+    from shoplake.sources.lake import register_lake_views
+    lake = fresh_work_dir(spark, "views-test")
+    landing.land_all_tables(landing._exports(spark, small_root), lake)
+    names = register_lake_views(spark, lake, {"billing": schemas.LANDED_BILLING})
+    assert names == ["billing"]
+    counts = Counter(r["source_table"] for r in
+                     pq.read_table(os.path.join(small_root, "kv_exports.parquet")).to_pylist())
+    assert spark.sql("SELECT COUNT(*) AS n FROM billing").first().n == counts["billing"]
