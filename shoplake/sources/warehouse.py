@@ -13,6 +13,7 @@ one bad row never rolls back the rest.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -68,16 +69,27 @@ def append_counted(target: WarehouseTarget, df: DataFrame, table: str, columns:
                    count_by: str | None = None, groups: list[str] | None = None) -> tuple[int, dict]:
     """Append like ``append`` and also count the written rows per value of ``count_by``.
 
-    The counts are observed on the write itself, so the batch is computed once for
-    writing and counting (plus a cheap first-row probe that skips empty batches).
+    The counts are observed on the write itself, so the batch is computed exactly once.
+    For a Parquet target the batch is written to a staging folder inside the target
+    root and its files are moved into the table only when it has rows, so an empty
+    batch leaves no trace and readers never see a half-written batch's files. A JDBC
+    write of an empty batch inserts nothing.
     """
     batch = df.select(*columns)
-    if batch.isEmpty():
-        return 0, {g: 0 for g in groups or []}
     observed = Observation(f"append_{table}")
     exprs = [F.count(F.lit(1)).alias("__rows")]
     exprs += [F.count_if(F.col(count_by) == F.lit(g)).alias(g) for g in groups or []]
-    target.write(batch.observe(observed, *exprs), table)
+    batch = batch.observe(observed, *exprs)
+    if target.url:
+        target.write(batch, table)
+    else:
+        staging = f"{target.root.rstrip('/')}/_staging/{table}-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(staging)
+        try:
+            if int(observed.get["__rows"]) > 0:
+                hadoop_fs.move_files_into(batch.sparkSession, staging, target.path(table))
+        finally:
+            hadoop_fs.remove_own_folder(batch.sparkSession, staging)
     metrics = observed.get
     return int(metrics["__rows"]), {g: int(metrics[g]) for g in groups or []}
 
