@@ -154,22 +154,24 @@ def pages_done(spark: SparkSession, path: str) -> set[int]:
 
 
 def incremental_land(spark: SparkSession, exports: DataFrame, lake_root: str, state_path: str,
-                     pages_per_batch: int = 64, after_batch=None) -> None:
+                     pages_per_batch: int = 4096, after_batch=None) -> None:
     """Land the export page by page in ascending page order, restartably.
 
     Pages are landed in batches of ``pages_per_batch``. Each table's lake folder is
     partitioned by ``page_no`` and a batch replaces exactly its own page partitions,
     so a page that was partly written when a run stopped is rewritten, not doubled.
     A batch's pages are recorded in the progress log at ``state_path`` only after all
-    tables' rows for them are committed, and a restart skips recorded pages. The page
-    list (one row per page) is the only thing collected to the driver.
+    tables' rows for them are committed, and a restart skips recorded pages. Because
+    pages are done in ascending order, the pages done always precede the pages to do,
+    so a batch is a page-number range, which the scan filters on directly. The page
+    numbers (one value per page) are the only thing collected to the driver.
     """
     done = pages_done(spark, state_path)
     todo = sorted(r.page_no for r in exports.select("page_no").distinct().collect()
                   if r.page_no not in done)
     for start in range(0, len(todo), pages_per_batch):
         batch = todo[start:start + pages_per_batch]
-        lines = exports.where(F.col("page_no").isin(batch))
+        lines = exports.where(F.col("page_no").between(batch[0], batch[-1]))
         for table in SOURCE_TABLES:
             frames = decode_table(export_lines(lines, table), table, keep=("page_no",))
             for name, frame in frames.items():
