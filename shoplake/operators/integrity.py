@@ -275,3 +275,35 @@ SELECT s.product_id, s.stock, coalesce(u.units_sold, 0) AS units_sold,
             THEN s.stock / u.units_sold END AS cover_ratio
 FROM s LEFT JOIN u ON s.product_id = u.product_id
 """
+
+
+def first_paid_at(billing: DataFrame) -> DataFrame:
+    """Per order id: the earliest created_at among its PAID invoices (status trimmed, upper-cased)."""
+    paid = F.upper(F.trim(F.col("status"))) == F.lit("PAID")
+    return (billing.where(F.col("order_id").isNotNull() & paid & F.col("created_at").isNotNull())
+            .groupBy("order_id").agg(F.min("created_at").alias("paid_at")))
+
+
+def invoice_latency_by_tenant(orders: DataFrame, billing: DataFrame) -> DataFrame:
+    """Hours from an order's creation to its first PAID invoice, per tenant and ISO week.
+
+    Orders are the latest versions (see ``latest_orders``) with a creation time; the
+    week is the Monday (UTC) of the order's creation. ``paid_orders`` counts orders
+    with a PAID invoice at or after their creation; the latency quantiles are
+    approximate (rank error at most 1/1,000 of the group).
+    """
+    latest = (latest_orders(orders).where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
+              .select("tenant_id", "order_id", "created_at"))
+    joined = latest.join(first_paid_at(billing), "order_id", "left")
+    day = it.utc_day("created_at")
+    hours = (F.col("paid_at") - F.col("created_at")) / F.lit(3_600_000.0)
+    valid = F.col("paid_at").isNotNull() & (F.col("paid_at") >= F.col("created_at"))
+    latency = F.when(valid, hours)
+    return (
+        joined.select("tenant_id", F.next_day(F.date_sub(day, 7), "Mon").alias("week"),
+                      latency.alias("hours"))
+        .groupBy("tenant_id", "week")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count("hours").alias("paid_orders"),
+             F.percentile_approx("hours", 0.5, 1000).alias("median_hours"),
+             F.percentile_approx("hours", 0.9, 1000).alias("p90_hours"))
+    )

@@ -142,3 +142,8 @@ def run_lake_order_products(spark: SparkSession, root: str) -> DataFrame:
 
 def run_lake_rejects(spark: SparkSession, root: str) -> DataFrame:
     return lake_warehouse.lake_rejects(lake_tables(spark, root))
+
+
+def run_invoice_latency_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.invoice_latency_by_tenant(
+        read_lake(spark, root, "shop_orders"), read_lake(spark, root, "billing"))

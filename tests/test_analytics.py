@@ -76,3 +76,35 @@ def test_lake_rejects_reasons(spark, root):
                  AND u.x.price IS NOT NULL)
     """
     assert_same_rows(spark_rows(df), plain_rows(duckdb_over(root).execute(sql).fetchall()))
+
+
+@pytest.mark.parametrize("root", _roots(), ids=["sf0.01", "odd"])
+def test_invoice_latency_by_tenant(spark, root):
+    import numpy as np
+    sql = """
+    WITH l AS (
+      SELECT tenant_id, order_id, created_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY tenant_id, order_id ORDER BY created_at DESC NULLS LAST) rn
+        FROM shop_orders) WHERE rn = 1 AND order_id IS NOT NULL AND created_at IS NOT NULL),
+    p AS (SELECT order_id, MIN(created_at) AS paid_at FROM billing
+          WHERE order_id IS NOT NULL AND upper(trim(status)) = 'PAID' AND created_at IS NOT NULL GROUP BY 1)
+    SELECT l.tenant_id, CAST(date_trunc('week', epoch_ms(l.created_at)) AS DATE) AS week,
+           CASE WHEN p.paid_at >= l.created_at THEN (p.paid_at - l.created_at) / 3600000.0 END AS hours
+    FROM l LEFT JOIN p ON l.order_id = p.order_id
+    """
+    groups = {}
+    for t, w, h in duckdb_over(root).execute(sql).fetchall():
+        groups.setdefault((t, w), []).append(h)
+    got = analytics.run_invoice_latency_by_tenant(spark, root).collect()
+    assert {(r.tenant_id, r.week) for r in got} == set(groups)
+    for r in got:
+        hs = groups[(r.tenant_id, r.week)]
+        vals = np.array([h for h in hs if h is not None], dtype=float)
+        assert r.orders == len(hs) and r.paid_orders == len(vals)
+        for q, v in ((0.5, r.median_hours), (0.9, r.p90_hours)):
+            if len(vals) == 0:
+                assert v is None
+                continue
+            n = len(vals)
+            assert (vals <= v + 1e-9).sum() >= q * n - 0.001 * n - 1e-9
+            assert (vals < v - 1e-9).sum() <= q * n + 0.001 * n + 1e-9
