@@ -124,9 +124,29 @@ def run_stream_billing_status_totals(spark: SparkSession, root: str) -> DataFram
                       "status string, total_transactions bigint, total_amount decimal(28,2)")
 
 
+LATEST_STOCK = "product_id string, created_at bigint, stock double, is_low boolean"
+
+
+def latest_stock_upserts(spark: SparkSession, inventory: DataFrame, target: str, checkpoint: str) -> None:
+    """Keep the latest stock per product in a keyed table at ``target``.
+
+    The aggregation runs in update mode, so each micro-batch emits only the products
+    whose reading changed, and those rows replace the stored ones. A replayed batch
+    writes the same rows again, which leaves the table as it was.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        keyed_table.merge_replace(spark, target, batch, ["product_id"])
+
+    writer = latest_stock_stream(inventory).writeStream.outputMode("update").foreachBatch(upsert)
+    runner.run(writer, checkpoint)
+
+
 def run_stream_latest_stock(spark: SparkSession, root: str) -> DataFrame:
-    return _aggregate(spark, root, "inventory", schemas.INVENTORY, latest_stock_stream,
-                      "product_id string, created_at bigint, stock double, is_low boolean")
+    work = fresh_work_dir(spark, "stream-latest-stock")
+    stream = runner.table_stream(spark, root, "inventory", schemas.INVENTORY)
+    latest_stock_upserts(spark, stream, f"{work}/target", f"{work}/checkpoint")
+    schema = StructType.fromDDL(LATEST_STOCK)
+    return keyed_table.read_replaced(spark, f"{work}/target", schema, ["product_id"])
 
 
 def run_stream_orders_per_hour_watermarked(spark: SparkSession, root: str) -> DataFrame:

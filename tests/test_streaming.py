@@ -130,3 +130,18 @@ def test_watermarked_hours_emit_once(spark, data_root):
     out = jobs.run_stream_orders_per_hour_watermarked(spark, data_root)
     rows = out.collect()
     assert len({r.window_start for r in rows}) == len(rows)
+
+
+def test_latest_stock_upserts_restart(spark, data_root):
+    inventory = read_lake(spark, data_root, "inventory")
+    src, rest = staged(inventory, 4)
+    work = fresh_work_dir(spark, "stream-test")
+    jobs.latest_stock_upserts(spark, source(spark, src, schemas.INVENTORY), f"{work}/t", f"{work}/ck")
+    arrive(src, rest)
+    jobs.latest_stock_upserts(spark, source(spark, src, schemas.INVENTORY), f"{work}/t", f"{work}/ck")
+    schema = "product_id string, created_at bigint, stock double, is_low boolean"
+    from pyspark.sql.types import StructType
+    got = keyed_table.read_replaced(spark, f"{work}/t", StructType.fromDDL(schema), ["product_id"])
+    exp = integrity.latest_stock(inventory).withColumn(
+        "is_low", F.coalesce(F.col("stock") < 50, F.lit(False)))
+    assert_same_rows(spark_rows(got), spark_rows(exp))
