@@ -74,7 +74,9 @@ def order_invoice_reconciliation(orders: DataFrame, billing: DataFrame) -> DataF
 
 def orders_without_invoice(orders: DataFrame, billing: DataFrame) -> DataFrame:
     """Distinct (tenant_id, order_id) pairs whose order id no billing row names."""
-    billed = billing.select("order_id").where(F.col("order_id").isNotNull())
+    # One row per order id on the probe side: a heavily repeated id collapses map-side
+    # instead of landing in one task of the join.
+    billed = billing.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     return (
         orders.where(F.col("order_id").isNotNull()).select("order_id", "tenant_id")
         .dropDuplicates().join(billed, "order_id", "left_anti")
@@ -83,7 +85,7 @@ def orders_without_invoice(orders: DataFrame, billing: DataFrame) -> DataFrame:
 
 def invoices_without_order(billing: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct (invoice_id, order_id) pairs with a NULL order id or one no order row has."""
-    known = orders.select("order_id").where(F.col("order_id").isNotNull())
+    known = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     return (
         billing.select("invoice_id", "order_id").dropDuplicates()
         .join(known, "order_id", "left_anti")
@@ -118,7 +120,7 @@ def items_without_catalog_product(orders: DataFrame, products: DataFrame) -> Dat
     entries = order_entries(orders, "order_id").where(
         F.col("product_id").isNotNull() & (F.col("product_id") != ""))
     per_order = entries.groupBy("product_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
-    catalog = products.select("product_id").where(F.col("product_id").isNotNull())
+    catalog = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return (
         per_order.join(catalog, "product_id", "left_anti")
         .groupBy("product_id")
