@@ -125,14 +125,21 @@ def keyed_split(batch: DataFrame, keys: list[str], required: list[str],
         missing = cond if missing is None else missing | cond
     complete = batch.where(~missing) if missing is not None else batch
     refused_parts = [batch.where(missing)] if missing is not None else []
+    cached: list[DataFrame] = []
 
     if existing_keys is not None:
-        known = existing_keys.select(*keys).dropDuplicates()
-        refused_parts.append(_null_safe_join(complete, known, keys, "left_semi"))
-        complete = _null_safe_join(complete, known, keys, "left_anti")
+        # One left join marks the rows whose key the target already holds.
+        known = existing_keys.select(*keys).dropDuplicates().withColumn("__known", F.lit(True))
+        marked_known = (_null_safe_join(complete.alias("b"), known.alias("t"), keys, "left")
+                        .select(*[F.col(f"b.{c}") for c in columns], F.col("t.__known")))
+        marked_known = marked_known.persist()
+        cached.append(marked_known)
+        refused_parts.append(marked_known.where(F.col("__known").isNotNull()).drop("__known"))
+        complete = marked_known.where(F.col("__known").isNull()).drop("__known")
 
     # Both the accepted and the refused rows derive from this aggregate; keep it for both.
     distinct = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).persist()
+    cached.append(distinct)
     kept = (distinct.groupBy(*keys)
             .agg(F.min(F.struct(*[F.col(c) for c in others], F.col("__n"))).alias("__k"))
             .select(*keys, *[F.col("__k")[c].alias(c) for c in others], F.col("__k.__n").alias("__n")))
@@ -151,7 +158,7 @@ def keyed_split(batch: DataFrame, keys: list[str], required: list[str],
     refused = refused_parts[0]
     for part in refused_parts[1:]:
         refused = refused.unionByName(part)
-    return accepted, refused, distinct
+    return accepted, refused, cached
 
 
 def constraint_rejects(refused: DataFrame, source: str, keys: list[str]) -> DataFrame:
@@ -176,7 +183,8 @@ def keyed_append(spark: SparkSession, target: WarehouseTarget, df: DataFrame, ta
         refused_count, _ = write_rejects(target, constraint_rejects(refused, table, keys), rejects_table)
         written = append(target, accepted, table, columns)
     finally:
-        cached.unpersist()
+        for df in cached:
+            df.unpersist()
     return written, refused_count
 
 
