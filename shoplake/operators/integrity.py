@@ -309,3 +309,45 @@ def invoice_latency_by_tenant(orders: DataFrame, billing: DataFrame) -> DataFram
              F.percentile_approx("hours", 0.5, 1000).alias("median_hours"),
              F.percentile_approx("hours", 0.9, 1000).alias("p90_hours"))
     )
+
+
+def refund_rate_by_product(orders: DataFrame, billing: DataFrame) -> DataFrame:
+    """Share of each product's ordered units that sit in returned or refunded orders.
+
+    Orders are the latest versions (see ``latest_orders``) with a non-NULL order id;
+    an order counts as refunded when its latest status (trimmed, upper-cased) is
+    RETURNED or when any billing row for its order id has status REFUNDED. Units are
+    the elements with a non-empty product id.
+    """
+    latest = latest_orders(orders).where(F.col("order_id").isNotNull())
+    refunded_ids = (billing.where(F.upper(F.trim(F.col("status"))) == F.lit("REFUNDED"))
+                    .select("order_id").where(F.col("order_id").isNotNull()).distinct()
+                    .withColumn("billed_refund", F.lit(True)))
+    per_order = (latest.select("order_id", F.upper(F.trim(F.col("status"))).alias("s"),
+                               F.explode(it.product_ids()).alias("product_id"))
+                 .groupBy("order_id", "s", "product_id").agg(F.count(F.lit(1)).alias("n")))
+    flagged = per_order.join(refunded_ids, "order_id", "left").withColumn(
+        "refunded", (F.col("s") == F.lit("RETURNED")) | F.col("billed_refund").isNotNull())
+    return (flagged.groupBy("product_id")
+            .agg(F.sum("n").alias("units"),
+                 F.sum(F.when(F.col("refunded"), F.col("n")).otherwise(0)).alias("refunded_units"))
+            .withColumn("refund_rate", F.col("refunded_units") / F.col("units")))
+
+
+REFUND_RATE_BY_PRODUCT_SQL = """
+WITH l AS (
+  SELECT order_id, status, items FROM (
+    SELECT *, row_number() OVER (PARTITION BY tenant_id, order_id
+                                 ORDER BY created_at DESC NULLS LAST, status DESC NULLS LAST,
+                                          user_id DESC NULLS LAST, items DESC NULLS LAST) AS rn
+    FROM shop_orders) WHERE rn = 1 AND order_id IS NOT NULL),
+r AS (SELECT DISTINCT order_id FROM billing WHERE upper(trim(status)) = 'REFUNDED' AND order_id IS NOT NULL),
+e AS (
+  SELECT l.order_id, upper(trim(l.status)) AS s, u.x.product_id AS product_id
+  FROM l, UNNEST(l.items) AS u(x) WHERE u.x.product_id IS NOT NULL AND u.x.product_id <> '')
+SELECT product_id, COUNT(*) AS units,
+       COUNT(*) FILTER (WHERE s = 'RETURNED' OR e.order_id IN (SELECT order_id FROM r)) AS refunded_units,
+       (COUNT(*) FILTER (WHERE s = 'RETURNED' OR e.order_id IN (SELECT order_id FROM r)))::DOUBLE / COUNT(*)
+         AS refund_rate
+FROM e GROUP BY 1
+"""

@@ -147,3 +147,8 @@ def run_lake_rejects(spark: SparkSession, root: str) -> DataFrame:
 def run_invoice_latency_by_tenant(spark: SparkSession, root: str) -> DataFrame:
     return integrity.invoice_latency_by_tenant(
         read_lake(spark, root, "shop_orders"), read_lake(spark, root, "billing"))
+
+
+def run_refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.refund_rate_by_product(
+        read_lake(spark, root, "shop_orders"), read_lake(spark, root, "billing"))

@@ -39,6 +39,7 @@ CASES = [
     (analytics.run_lake_inventory_flat, lake_warehouse.LAKE_INVENTORY_FLAT_SQL),
     (analytics.run_lake_products_flat, lake_warehouse.LAKE_PRODUCTS_FLAT_SQL),
     (analytics.run_lake_order_products, lake_warehouse.LAKE_ORDER_PRODUCTS_SQL),
+    (analytics.run_refund_rate_by_product, integrity.REFUND_RATE_BY_PRODUCT_SQL),
 ]
 
 
