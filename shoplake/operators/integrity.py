@@ -183,7 +183,7 @@ def stock_cover(inventory: DataFrame, orders: DataFrame) -> DataFrame:
         F.when(F.col("stock").isNotNull() & (units > 0), F.col("stock") / units).alias("cover_ratio"))
 
 
-# Reference SQL, over tables registered under their lake names.
+# SQL stating the same results, for checking with DuckDB over tables registered under their lake names.
 LATEST_ORDERS_SQL = """
 SELECT order_id, tenant_id, user_id, status, items, created_at FROM (
   SELECT *, row_number() OVER (PARTITION BY tenant_id, order_id

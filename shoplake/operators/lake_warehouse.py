@@ -83,7 +83,7 @@ def lake_rejects(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL, over tables registered under their lake names.
+# SQL stating the same results, for checking with DuckDB over tables registered under their lake names.
 LAKE_REPORTS_FLAT_SQL = """
 SELECT tenant_id, report_id, coalesce(data.total_sales, 0)::DECIMAL(18,2) AS total_sales,
        coalesce(data.total_items, 0)::BIGINT AS total_items FROM reports

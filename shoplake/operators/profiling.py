@@ -90,7 +90,7 @@ def tenant_id_variants(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-# Reference SQL, over tables registered under their lake names.
+# SQL stating the same results, for checking with DuckDB over tables registered under their lake names.
 TENANT_ACTIVITY_SUMMARY_SQL = """
 WITH u AS (
   SELECT tenant_id, 1 AS o, 0 AS i, 0 AS p, 0 AS s, 0 AS r FROM shop_orders

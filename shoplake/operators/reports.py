@@ -81,7 +81,7 @@ def products_by_tenant(products: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for the reports, over tables registered under their lake names.
+# SQL stating the same results, for checking with DuckDB over tables registered under their lake names.
 SALES_BY_TENANT_SQL = """
 SELECT tenant_id, SUM(data.total_sales) AS total_sales, SUM(data.total_items) AS total_items
 FROM reports GROUP BY tenant_id ORDER BY total_sales DESC NULLS LAST, tenant_id

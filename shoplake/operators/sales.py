@@ -136,7 +136,7 @@ def report_sales_by_month(reports: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL, over tables registered under their lake names.
+# SQL stating the same results, for checking with DuckDB over tables registered under their lake names.
 ORDER_VALUE_SQL = "(SELECT SUM(u.x.price) FROM UNNEST(o.items) AS u(x))"
 ORDER_UNITS_SQL = ("coalesce((SELECT COUNT(u.x.product_id) FROM UNNEST(o.items) AS u(x)), 0)")
 

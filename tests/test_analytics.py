@@ -1,4 +1,4 @@
-"""Lake analytics against DuckDB running their reference SQL at two scales and on odd rows."""
+"""Lake analytics against DuckDB running SQL that states the same results at two scales and on odd rows."""
 
 import os
 

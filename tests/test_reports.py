@@ -1,4 +1,4 @@
-"""The five reports against DuckDB running their reference SQL, plus edge cases and ordering."""
+"""The five reports against DuckDB running SQL that states the same results, plus edge cases and ordering."""
 
 from decimal import Decimal
 
