@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("shoplake-" + args.command)
     failed = False
     if args.command == "land":
-        for s in landing.land_all_tables(read_table(spark, args.exports, "kv_exports"), args.lake):
+        exports = read_table(spark, args.exports, "kv_exports")
+        for s in landing.land_all_tables(exports, args.lake, partition_first=True):
             print(json.dumps(s.__dict__))
             failed |= s.status == "failed"
     elif args.command == "warehouse":
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         rows = refresh.refresh(spark, read_table(spark, args.exports, "kv_exports"),
                                read_table(spark, args.dumps, "result_dumps"), args.lake,
-                               WarehouseTarget(root=args.target))
+                               WarehouseTarget(root=args.target), partition_first=True)
         for stage, name, status, n in rows:
             print(json.dumps({"stage": stage, "object": name, "status": status, "rows": n}))
             failed |= status == "failed"

@@ -83,12 +83,33 @@ def land_table(exports: DataFrame, source_table: str, lake_root: str) -> int:
     return int(observed.get["rows"])
 
 
-def land_all_tables(exports: DataFrame, lake_root: str) -> list[TableStatus]:
+def land_all_tables(exports: DataFrame, lake_root: str, partition_first: bool = False) -> list[TableStatus]:
     """Land every source table, isolating failures; one status per table name.
 
     A table with no lines is 'empty' and nothing is written for it; a table whose
     landing raises is 'failed' and the others still land.
+
+    Each table's landing filters the export on ``source_table``. When the export mixes
+    all tables in the same files, ``partition_first`` first rewrites it once,
+    partitioned by ``source_table``, into a staging folder under the lake root (removed
+    afterwards), so that every table then reads only its own partition instead of the
+    whole export.
     """
+    if partition_first:
+        import uuid
+
+        from ..sources.hadoop_fs import remove_own_folder
+
+        spark = exports.sparkSession
+        staging = f"{lake_root.rstrip('/')}/_staging/exports-{uuid.uuid4().hex[:12]}"
+        try:
+            exports.write.partitionBy("source_table").parquet(staging)
+        except Exception:  # no staging copy: land from the export itself, table by table
+            return land_all_tables(exports, lake_root)
+        try:
+            return land_all_tables(spark.read.parquet(staging), lake_root)
+        finally:
+            remove_own_folder(spark, staging)
     results = []
     for table in SOURCE_TABLES:
         if export_lines(exports, table).isEmpty():

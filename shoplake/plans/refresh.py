@@ -21,9 +21,10 @@ VIEW_INPUTS = {"shop_orders": "orders", "billing": "billing", "products": "produ
 
 
 def refresh(spark: SparkSession, exports: DataFrame, dumps: DataFrame, lake_root: str,
-            target: WarehouseTarget) -> list[tuple[str, str, str, int]]:
+            target: WarehouseTarget, partition_first: bool = False) -> list[tuple[str, str, str, int]]:
+    """Run the three stages; returns (stage, object, status, rows) for every object."""
     rows: list[tuple[str, str, str, int]] = []
-    land = landing.land_all_tables(exports, lake_root)
+    land = landing.land_all_tables(exports, lake_root, partition_first)
     rows += [("land", s.source_table, s.status, s.rows_written) for s in land]
     built = warehouse.build_warehouse(spark, dumps, target)
     rows += [("warehouse", s.table_name, s.status, s.rows_written) for s in built]

@@ -274,3 +274,17 @@ def test_register_lake_views(spark, small_root):
     counts = Counter(r["source_table"] for r in
                      pq.read_table(os.path.join(small_root, "kv_exports.parquet")).to_pylist())
     assert spark.sql("SELECT COUNT(*) AS n FROM billing").first().n == counts["billing"]
+
+
+def test_land_all_tables_partition_first(spark, small_root):
+    exports = landing._exports(spark, small_root)
+    lake = fresh_work_dir(spark, "lake-test")
+    direct = {s.source_table: (s.status, s.rows_written) for s in landing.land_all_tables(exports, lake)}
+    lake2 = fresh_work_dir(spark, "lake-test")
+    staged = {s.source_table: (s.status, s.rows_written)
+              for s in landing.land_all_tables(exports, lake2, partition_first=True)}
+    assert staged == direct
+    for table in landing.SOURCE_TABLES:
+        assert_same_rows(spark_rows(landing.read_landed(spark, lake2, table)),
+                         spark_rows(landing.read_landed(spark, lake, table)), table)
+    assert not os.listdir(os.path.join(lake2.replace("file:", ""), "_staging"))
