@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "warehouse":
         keys = schemas.WAREHOUSE_KEYS if args.keyed else None
         dumps = read_table(spark, args.dumps, "result_dumps")
-        for s in warehouse.build_warehouse(spark, dumps, WarehouseTarget(root=args.target), keys):
+        target = WarehouseTarget(root=args.target)
+        for s in warehouse.build_warehouse(spark, dumps, target, keys, partition_first=True):
             print(json.dumps(s.__dict__))
             failed |= s.status == "failed"
     else:

@@ -26,7 +26,7 @@ def refresh(spark: SparkSession, exports: DataFrame, dumps: DataFrame, lake_root
     rows: list[tuple[str, str, str, int]] = []
     land = landing.land_all_tables(exports, lake_root, partition_first)
     rows += [("land", s.source_table, s.status, s.rows_written) for s in land]
-    built = warehouse.build_warehouse(spark, dumps, target)
+    built = warehouse.build_warehouse(spark, dumps, target, partition_first=partition_first)
     rows += [("warehouse", s.table_name, s.status, s.rows_written) for s in built]
     landed = {s.source_table for s in land if s.status == "ok"}
     tables = {}

@@ -81,8 +81,30 @@ LAKE_REJECT_SOURCE = {"Reports": "reports", "Billing": "billing", "Inventory": "
 
 
 def build_warehouse(spark: SparkSession, dumps: DataFrame, target: WarehouseTarget,
-                    keys: dict[str, list[str]] | None = None, after_table=None) -> list[LoadStatus]:
-    """Normalise stringified catalog rows into the six warehouse tables plus rejects."""
+                    keys: dict[str, list[str]] | None = None, after_table=None,
+                    partition_first: bool = False) -> list[LoadStatus]:
+    """Normalise stringified catalog rows into the six warehouse tables plus rejects.
+
+    Every table and the rejects filter the dumps on ``source_table``. When the dumps
+    mix all sources in the same files, ``partition_first`` rewrites them once,
+    partitioned by ``source_table``, into a staging folder under the target root
+    (removed afterwards), so each step reads only its own source's rows.
+    """
+    if partition_first and target.root:
+        import uuid
+
+        from ..sources.hadoop_fs import remove_own_folder
+
+        staging = f"{target.root.rstrip('/')}/_staging/dumps-{uuid.uuid4().hex[:12]}"
+        try:
+            dumps.write.partitionBy("source_table").parquet(staging)
+        except Exception:  # no staging copy: build from the dumps as they are
+            return build_warehouse(spark, dumps, target, keys, after_table)
+        try:
+            staged = spark.read.parquet(staging).select("row_no", "source_table", "cells")
+            return build_warehouse(spark, staged, target, keys, after_table)
+        finally:
+            remove_own_folder(spark, staging)
     builders = {
         "Reports": lambda: dw.wh_reports(dumps), "Billing": lambda: dw.wh_billing(dumps),
         "Inventory": lambda: dw.wh_inventory(dumps), "Orders": lambda: dw.wh_orders(dumps),

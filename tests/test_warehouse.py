@@ -111,3 +111,15 @@ def test_compaction_keeps_rows_and_reduces_files(spark, data_root):
     info = compact_lake_table(spark, path, schemas.BILLING, target_file_bytes=1 << 20)
     assert info["files_after"] < info["files_before"]
     assert_same_rows(spark_rows(read_lake_table(spark, path, schemas.BILLING)), before)
+
+
+def test_build_warehouse_partition_first_matches(spark, small_root):
+    dumps = read_table(spark, small_root, "result_dumps")
+    t1 = WarehouseTarget(root=fresh_work_dir(spark, "wh-test"))
+    t2 = WarehouseTarget(root=fresh_work_dir(spark, "wh-test"))
+    direct = warehouse.build_warehouse(spark, dumps, t1)
+    staged = warehouse.build_warehouse(spark, dumps, t2, partition_first=True)
+    assert [(s.table_name, s.status, s.rows_written, s.rows_rejected) for s in direct] == \
+        [(s.table_name, s.status, s.rows_written, s.rows_rejected) for s in staged]
+    for name in [*schemas.WAREHOUSE_ORDER, "Rejects"]:
+        assert_same_rows(spark_rows(t2.read(spark, name)), spark_rows(t1.read(spark, name)), name)
