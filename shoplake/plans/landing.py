@@ -23,6 +23,7 @@ from ..sources.kv_export import attribute_tags, decode_items, inferred_target
 from ..sources.lake import read_lake_table, table_dir, write_lake_table
 from ..functions.timestamps import epoch_millis
 from ..session import fresh_work_dir
+from ..sources.hadoop_fs import exists
 from ..sources.tables import read_lake, read_table
 
 SOURCE_TABLES = ["orders", "billing", "products", "inventory", "reports"]
@@ -165,13 +166,10 @@ def write_progress(spark: SparkSession, path: str, pages: list[int]) -> None:
 
 
 def pages_done(spark: SparkSession, path: str) -> set[int]:
-    try:
-        rows = spark.read.schema("page_no bigint").json(path).distinct().collect()
-    except Exception as exc:  # no progress written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r.page_no for r in rows}
+    """Pages recorded in the progress log (none before the first batch is recorded)."""
+    if not exists(spark, path):
+        return set()
+    return {r.page_no for r in spark.read.schema("page_no bigint").json(path).distinct().collect()}
 
 
 def incremental_land(spark: SparkSession, exports: DataFrame, lake_root: str, state_path: str,
@@ -207,12 +205,9 @@ def lake_row_counts(spark: SparkSession, lake_root: str, tables: list[str]) -> D
     """Rows per landed lake table (tables without a folder are left out)."""
     parts = []
     for table in tables:
-        try:
-            df = read_landed(spark, lake_root, table)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                continue
-            raise
+        if not exists(spark, table_dir(lake_root, table)):
+            continue
+        df = read_landed(spark, lake_root, table)
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table).alias("source_table"), "rows"))
     if not parts:
