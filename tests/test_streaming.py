@@ -145,3 +145,21 @@ def test_latest_stock_upserts_restart(spark, data_root):
     exp = integrity.latest_stock(inventory).withColumn(
         "is_low", F.coalesce(F.col("stock") < 50, F.lit(False)))
     assert_same_rows(spark_rows(got), spark_rows(exp))
+
+
+def test_stream_land_exports_restart(spark, data_root):
+    exports = read_table(spark, data_root, "kv_exports")
+    src, rest = staged(exports, 4)
+    work = fresh_work_dir(spark, "stream-test")
+    jobs.land_exports_stream(spark, source(spark, src, schemas.KV_EXPORTS), f"{work}/lake", f"{work}/ck")
+    arrive(src, rest)
+    jobs.land_exports_stream(spark, source(spark, src, schemas.KV_EXPORTS), f"{work}/lake", f"{work}/ck")
+    from shoplake.sources.lake import read_lake_table
+    expected = {r.source_table: r["count"] for r in exports.groupBy("source_table").count().collect()}
+    for table, n in expected.items():
+        got = read_lake_table(spark, f"{work}/lake/{table}", schemas.LANDED_TABLES[table]).count()
+        assert got == n, table
+    products_with_data = exports.where((F.col("source_table") == "products")
+                                       & F.col("item").contains('"data":{"M"')).count()
+    side = read_lake_table(spark, f"{work}/lake/products_data", schemas.LANDED_PRODUCTS_DATA).count()
+    assert side == products_with_data
