@@ -47,25 +47,42 @@ def _shapes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return classes[first], np.concatenate([[0], np.cumsum(first)])[bounds]
 
 
-def ngram_features(column: pa.Array, bits: int = BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, weight index, value) of the n-grams of every text; a long text's values add up to about one per stream."""
+def ngram_keys(column: pa.Array, bits: int = BITS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(stream, row, weight index) of the n-grams of all texts, in slices of about a megabyte of text."""
     data, bounds = text_buffer(column)
-    rows, keys, values = [], [], []
     for stream, (part, edges) in enumerate(((data, bounds), _shapes(data, bounds))):
-        found = list(hashed_words(part, edges, byte_codes(lower=False)))
-        if not found:
-            continue
-        row, word = (np.concatenate(x) for x in zip(*found))
-        follows = row[1:] == row[:-1]
-        # A word that repeats the one before is the same n-gram whatever the word.
-        pair = np.where(word[1:] == word[:-1], np.uint64(REPEATED), mixed(word[:-1] * np.uint64(3) + word[1:]))[follows]
-        row, key = np.concatenate([row, row[1:][follows]]), np.concatenate([word, pair])
-        rows.append(row)
-        keys.append(mixed(key + np.uint64(stream)) >> np.uint64(64 - bits))
-        values.append(1.0 / (SMOOTHING + np.bincount(row, minlength=len(column))[row]))
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    return np.concatenate(rows), np.concatenate(keys).astype(np.int64), np.concatenate(values)
+        last = np.full(1, -1), np.zeros(1, np.uint64)
+        for row, word in hashed_words(part, edges, byte_codes(lower=False)):
+            before = np.concatenate([last[0], row[:-1]]), np.concatenate([last[1], word[:-1]])
+            last = (row[-1:], word[-1:]) if len(row) else last
+            follows = before[0][:len(row)] == row
+            before = before[1][:len(row)]
+            # A word that repeats the one before is the same n-gram whatever the word.
+            pair = np.where(word == before, np.uint64(REPEATED), mixed(before * np.uint64(3) + word))[follows]
+            keys = mixed(np.concatenate([word, pair]) + np.uint64(stream)) >> np.uint64(64 - bits)
+            yield stream, np.concatenate([row, row[follows]]), keys.astype(np.int64)
+
+
+def text_features(text: pa.Array, bits: int = BITS) -> tuple[np.ndarray, np.ndarray]:
+    """Weight indices, each once, and their values for one text; a long text's values add up to about one per stream."""
+    found = [(stream, key) for stream, _, key in ngram_keys(text, bits)]
+    streams = [np.concatenate([k for s, k in found if s == stream]) for stream in sorted({s for s, _ in found})]
+    if not streams:
+        return np.full(1, 1 << bits), np.ones(1)
+    at, where = np.unique(np.concatenate(streams), return_inverse=True)
+    values = np.concatenate([np.full(len(k), 1 / (SMOOTHING + len(k))) for k in streams])
+    return np.append(at, 1 << bits).astype(np.int32), np.append(np.bincount(where, values), 1).astype(np.float32)
+
+
+def text_scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The logistic function of each text's sparse dot product with the weights."""
+    bits = (len(weights) - 1).bit_length() - 1
+    sums, counts = np.zeros((2, len(column))), np.zeros((2, len(column)))
+    for stream, row, key in ngram_keys(column, bits):
+        sums[stream] += np.bincount(row, weights[key], len(column))
+        counts[stream] += np.bincount(row, minlength=len(column))
+    total = (sums / (SMOOTHING + counts)).sum(axis=0) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
 
 
 def ftrl_weights(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int, passes: int = PASSES,
@@ -88,29 +105,20 @@ def ftrl_weights(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int,
     return weights(slice(None))
 
 
-def train(labelled: DataFrame, bits: int = BITS, max_rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Fit the weights to ``labelled`` (text, label 0 or 1, key).
+def train(labelled: DataFrame, bits: int = BITS) -> np.ndarray:
+    """Fit the weights to ``labelled`` (text, label 0 or 1, key), a table small enough for one task.
 
-    At most ``max_rows`` rows are used, those whose ``key`` comes first in a hashed order, so
-    that one task can take them in sequence, as the method asks. Rows with a null label are
-    ignored. Without any labelled row all weights are zero and every score is one half.
+    The updates follow each other, as the method asks, in a hashed order of ``key``. Without
+    any row all weights are zero and every score is one half.
     """
-    order = F.xxhash64("key")
-    sample = labelled.where(F.col("label").isin(0, 1)).select(
-        F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label"),
-        order.alias("place"), F.col("key").alias("key")).orderBy("place", "key").limit(max_rows)
+    sample = labelled.select(F.col("text").cast("string").alias("text"), F.col("label").cast("int").alias("label"),
+                             F.xxhash64("key").alias("place"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
         for batch in batches:
-            row, key, value = ngram_features(batch["text"], bits)
-            order_by_row = np.argsort(row, kind="stable")
-            cuts = np.searchsorted(row[order_by_row], np.arange(1, batch.num_rows))
-            for part, label, place in zip(np.split(order_by_row, cuts), batch["label"].to_pylist(),
-                                          batch["place"].to_pylist()):
-                at, where = np.unique(key[part], return_inverse=True)
-                examples.append((place, np.append(at, 1 << bits), np.append(
-                    np.bincount(where, value[part], len(at)), 1.0), label))
+            examples += [(place, *text_features(batch["text"].slice(i, 1), bits), label) for i, (label, place) in
+                         enumerate(zip(batch["label"].to_pylist(), batch["place"].to_pylist()))]
         examples.sort(key=lambda x: x[0])
         weights = ftrl_weights([x[1:] for x in examples], 1 << bits).astype("<f4")
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
@@ -124,14 +132,10 @@ def quality_scores(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     Null, empty and blank texts are scored by the bias alone. One row per input row.
     """
     model = documents.sparkSession.sparkContext.broadcast(weights)  # 2**BITS numbers, whatever the input
-    bits = (len(weights) - 1).bit_length() - 1 if len(weights) > 1 else 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.value.astype(np.float64)
         for batch in batches:
-            row, key, value = ngram_features(batch["text"], bits)
-            total = np.bincount(row, table[key] * value, batch.num_rows) + table[-1]
-            chance = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+            chance = text_scores(batch["text"], model.value)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(chance), pa.array(
                 (chance >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
@@ -145,16 +149,27 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def trained_weights(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Weights fitted to the documents whose label is not held out."""
-    marks = labels.select("doc_id", F.col("quality").alias("label")).where("label is not null").where(~held_out())
-    return train(documents.select("doc_id", "text").join(marks, "doc_id").withColumn("key", F.col("doc_id")))
+def trained_weights(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> np.ndarray:
+    """Weights fitted to documents whose label is not held out.
+
+    At most ``max_rows`` labels are used, those that come first in a hashed order. They are
+    sent to all tasks, which pick the texts out where they lie.
+    """
+    marks = labels.select("doc_id", F.col("quality").alias("label")).where(F.col("label").isin(0, 1)).where(~held_out())
+    sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    return train(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn(
+        "key", F.col("doc_id")))
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts; all columns stay. Rows without a doc_id stay as well."""
-    rejected = quality_scores(documents, trained_weights(documents, labels)).where("predicted = 0").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """The documents that the classifier accepts; all columns stay. Rows are judged where they lie, without a shuffle."""
+    model = documents.sparkSession.sparkContext.broadcast(trained_weights(documents, labels))
+
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(batch["text"], model.value) >= 0.5))
+
+    return documents.mapInArrow(accepted, documents.schema)
 
 
 def run_quality_scores(spark: SparkSession, root: str) -> DataFrame:
