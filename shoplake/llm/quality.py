@@ -44,7 +44,10 @@ def _shapes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first = np.ones(len(data), bool)
     first[1:] = classes[1:] != classes[:-1]
     first[bounds[:-1][bounds[:-1] < len(data)]] = True
-    return classes[first], np.concatenate([[0], np.cumsum(first)])[bounds]
+    kept, filled = np.zeros(len(bounds), np.int64), np.flatnonzero(np.diff(bounds))
+    if len(filled):
+        kept[filled + 1] = np.add.reduceat(first, bounds[filled], dtype=np.int64)
+    return classes[first], np.cumsum(kept)
 
 
 def ngram_keys(column: pa.Array, bits: int = BITS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
