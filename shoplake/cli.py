@@ -2,10 +2,11 @@
 
     python -m shoplake.cli land      --exports DIR --lake DIR
     python -m shoplake.cli warehouse --dumps DIR --target DIR [--keyed]
+    python -m shoplake.cli warehouse --lake DIR --target DIR [--keyed]
     python -m shoplake.cli refresh   --exports DIR --dumps DIR --lake DIR --target DIR
 
 ``--exports`` and ``--dumps`` name folders holding ``kv_exports.parquet`` and
-``result_dumps.parquet``. Each command prints one JSON status line per object and
+``result_dumps.parquet``. A ``--target`` of ``warehouse`` is a folder or a JDBC URL. Each command prints one JSON status line per object and
 exits with status 1 when any object failed.
 """
 
@@ -29,7 +30,9 @@ def main(argv: list[str] | None = None) -> int:
     p_land.add_argument("--exports", required=True)
     p_land.add_argument("--lake", required=True)
     p_wh = sub.add_parser("warehouse")
-    p_wh.add_argument("--dumps", required=True)
+    source = p_wh.add_mutually_exclusive_group(required=True)
+    source.add_argument("--dumps")
+    source.add_argument("--lake", help="folder of the typed lake tables as Parquet")
     p_wh.add_argument("--target", required=True)
     p_wh.add_argument("--keyed", action="store_true")
     p_all = sub.add_parser("refresh")
@@ -46,9 +49,14 @@ def main(argv: list[str] | None = None) -> int:
             failed |= s.status == "failed"
     elif args.command == "warehouse":
         keys = schemas.WAREHOUSE_KEYS if args.keyed else None
-        dumps = read_table(spark, args.dumps, "result_dumps")
-        target = WarehouseTarget(root=args.target)
-        for s in warehouse.build_warehouse(spark, dumps, target, keys, partition_first=True):
+        is_database = args.target.startswith("jdbc:")
+        target = WarehouseTarget(url=args.target) if is_database else WarehouseTarget(root=args.target)
+        if args.lake:
+            statuses = warehouse.build_warehouse_from_lake(spark, warehouse.open_lake(spark, args.lake), target, keys)
+        else:
+            dumps = read_table(spark, args.dumps, "result_dumps")
+            statuses = warehouse.build_warehouse(spark, dumps, target, keys, partition_first=True)
+        for s in statuses:
             print(json.dumps(s.__dict__))
             failed |= s.status == "failed"
     else:

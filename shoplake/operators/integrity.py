@@ -86,11 +86,11 @@ def orders_without_invoice(orders: DataFrame, billing: DataFrame) -> DataFrame:
 def invoices_without_order(billing: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct (invoice_id, order_id) pairs with a NULL order id or one no order row has."""
     known = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return (
-        billing.select("invoice_id", "order_id").dropDuplicates()
-        .join(known, "order_id", "left_anti")
-        .select("invoice_id", "order_id")
-    )
+    invoices = billing.select("invoice_id", "order_id").dropDuplicates()
+    named = invoices.where(F.col("order_id").isNotNull())
+    # Invoices without an order id all miss; set aside, they do not meet in one task of the join.
+    return invoices.where(F.col("order_id").isNull()).unionByName(
+        named.join(known, "order_id", "left_anti").select("invoice_id", "order_id"))
 
 
 def duplicate_invoices(billing: DataFrame) -> DataFrame:

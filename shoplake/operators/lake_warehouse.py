@@ -61,25 +61,22 @@ def _reject(df: DataFrame, source: str, key: str, reason: str, payload) -> DataF
 
 
 def lake_rejects(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every lake row or element the warehouse build cannot use as given, with the reason."""
-    reports, billing = tables["reports"], tables["billing"]
-    inventory, products, orders = tables["inventory"], tables["products"], tables["shop_orders"]
-    parts = [
-        _reject(reports.where(F.col("data").isNull()), "reports", "report_id",
-                "unparseable_payload", F.lit(None).cast("string")),
-        _reject(billing.where(F.col("payment_details").isNull()), "billing", "invoice_id",
-                "unparseable_payload", F.lit(None).cast("string")),
-        _reject(inventory.where(F.col("stock_available").isNull()), "inventory", "product_id",
-                "bad_number", F.lit(None).cast("string")),
-        _reject(products.where(F.col("price").isNull()), "products", "product_id",
-                "bad_number", F.lit(None).cast("string")),
-        _reject(orders.where(F.col("items").isNull()), "shop_orders", "order_id",
-                "items_not_array", F.lit(None).cast("string")),
-        _reject(
-            orders.select("order_id",
-                          F.explode(F.filter("items", lambda x: ~it.is_valid_item(x))).alias("item")),
-            "shop_orders", "order_id", "invalid_item", F.to_json(F.col("item"))),
-    ]
+    """Every lake row or element the warehouse build cannot use as given, with the reason.
+
+    Lake tables missing from ``tables`` are left out; at least one must be there.
+    """
+    nothing = F.lit(None).cast("string")
+    missing = [("reports", "data", "report_id", "unparseable_payload"),
+               ("billing", "payment_details", "invoice_id", "unparseable_payload"),
+               ("inventory", "stock_available", "product_id", "bad_number"),
+               ("products", "price", "product_id", "bad_number"),
+               ("shop_orders", "items", "order_id", "items_not_array")]
+    parts = [_reject(tables[source].where(F.col(column).isNull()), source, key, reason, nothing)
+             for source, column, key, reason in missing if source in tables]
+    if "shop_orders" in tables:
+        items = tables["shop_orders"].select(
+            "order_id", F.explode(F.filter("items", lambda x: ~it.is_valid_item(x))).alias("item"))
+        parts.append(_reject(items, "shop_orders", "order_id", "invalid_item", F.to_json(F.col("item"))))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, integrity, lake_warehouse, profiling, sales
+from ..operators import baskets, history, integrity, lake_warehouse, profiling, sales
 from ..schemas import LAKE_TABLES
-from ..sources.tables import read_lake
+from ..sources.tables import read_lake, table_path
 
 
 def lake_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -152,3 +152,13 @@ def run_invoice_latency_by_tenant(spark: SparkSession, root: str) -> DataFrame:
 def run_refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     return integrity.refund_rate_by_product(
         read_lake(spark, root, "shop_orders"), read_lake(spark, root, "billing"))
+
+
+def run_order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status steps of every order that changed its status."""
+    return history.order_status_transitions(spark.read.parquet(table_path(root, "order_versions")))
+
+
+def run_stock_history_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock reading with the change since the one before."""
+    return history.stock_history(spark.read.parquet(table_path(root, "stock_readings")))

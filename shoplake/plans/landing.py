@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..operators.flatten import flatten_struct
 from ..sources.kv_export import attribute_tags, decode_items, inferred_target
-from ..sources.lake import read_lake_table, table_dir, write_lake_table
+from ..sources.lake import compact_lake_table, read_lake_table, table_dir, write_lake_table
 from ..functions.timestamps import epoch_millis
 from ..session import fresh_work_dir
 from ..sources.hadoop_fs import exists
@@ -113,10 +113,10 @@ def land_all_tables(exports: DataFrame, lake_root: str, partition_first: bool =
             remove_own_folder(spark, staging)
     results = []
     for table in SOURCE_TABLES:
-        if export_lines(exports, table).isEmpty():
-            results.append(TableStatus(table, "empty", 0))
-            continue
         try:
+            if export_lines(exports, table).isEmpty():
+                results.append(TableStatus(table, "empty", 0))
+                continue
             results.append(TableStatus(table, "ok", land_table(exports, table, lake_root)))
         except Exception as exc:  # isolation: one table's failure must not stop the others
             results.append(TableStatus(table, "failed", 0, f"{type(exc).__name__}: {exc}"))
@@ -201,6 +201,14 @@ def incremental_land(spark: SparkSession, exports: DataFrame, lake_root: str, st
             after_batch(batch)
 
 
+def compact_landed_table(spark: SparkSession, lake_root: str, table: str,
+                         target_file_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Compact a table landed by ``incremental_land``; its page folders stay, so further pages can land."""
+    schema = schemas.LANDED_PRODUCTS_DATA if table == SIDE_TABLE else schemas.LANDED_TABLES[table]
+    with_page = StructType([*schema.fields, StructField("page_no", LongType())])
+    return compact_lake_table(spark, table_dir(lake_root, table), with_page, target_file_bytes, ["page_no"])
+
+
 def lake_row_counts(spark: SparkSession, lake_root: str, tables: list[str]) -> DataFrame:
     """Rows per landed lake table (tables without a folder are left out)."""
     parts = []

@@ -36,7 +36,10 @@ def refresh(spark: SparkSession, exports: DataFrame, dumps: DataFrame, lake_root
             tables[report_input] = read_lake_table(spark, table_dir(lake_root, lake_table), schema)
         else:
             tables[report_input] = spark.createDataFrame([], schema)
-    rows += [("views", name, "ok", n) for name, n in warehouse.publish_report_views(spark, tables)]
+    try:
+        rows += [("views", name, "ok", n) for name, n in warehouse.publish_report_views(spark, tables)]
+    except Exception:  # what the earlier stages did is still reported
+        rows.append(("views", "report views", "failed", 0))
     return rows
 
 

@@ -10,8 +10,10 @@ keyed: reruns and restarts leave each target unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -57,15 +59,15 @@ def _load(spark, target, name, build, keys, after_table) -> tuple[str, int, int,
     return result
 
 
-def _build(spark: SparkSession, target: WarehouseTarget, builders: dict, rejects_df: DataFrame,
+def _build(spark: SparkSession, target: WarehouseTarget, builders: dict, rejects: Callable[[], DataFrame],
            reject_source: dict[str, str], keys: dict[str, list[str]] | None,
            after_table=None) -> list[LoadStatus]:
     reject_counts: dict[str, int] = {}
-    try:
-        _, reject_counts = write_rejects(target, rejects_df, sources=sorted(set(reject_source.values())))
-    except Exception:  # the tables still load when the rejects record cannot be written
-        reject_counts = {}
     out = []
+    try:
+        _, reject_counts = write_rejects(target, rejects(), sources=sorted(set(reject_source.values())))
+    except Exception as exc:  # the tables still load, but the run reports that their rejects are missing
+        out.append(LoadStatus("Rejects", "failed", 0, 0, f"{type(exc).__name__}: {exc}"))
     for name in schemas.WAREHOUSE_ORDER:
         status, written, refused, error = _load(spark, target, name, builders[name], keys, after_table)
         source = reject_source.get(name)
@@ -111,13 +113,16 @@ def build_warehouse(spark: SparkSession, dumps: DataFrame, target: WarehouseTarg
         "OrderProductos": lambda: dw.wh_order_products(dumps),
         "Productos": lambda: dw.wh_products(dumps),
     }
-    return _build(spark, target, builders, dw.rejects(dumps), DUMP_REJECT_SOURCE, keys, after_table)
+    return _build(spark, target, builders, lambda: dw.rejects(dumps), DUMP_REJECT_SOURCE, keys, after_table)
 
 
 def build_warehouse_from_lake(spark: SparkSession, tables: dict[str, DataFrame],
                               target: WarehouseTarget,
                               keys: dict[str, list[str]] | None = None) -> list[LoadStatus]:
-    """Build the six warehouse tables plus rejects from the typed lake tables."""
+    """Build the six warehouse tables plus rejects from the typed lake tables.
+
+    A lake table missing from ``tables`` fails the warehouse tables made from it, not the others.
+    """
     builders = {
         "Reports": lambda: lw.lake_reports_flat(tables["reports"]),
         "Billing": lambda: lw.lake_billing_flat(tables["billing"]),
@@ -126,7 +131,7 @@ def build_warehouse_from_lake(spark: SparkSession, tables: dict[str, DataFrame],
         "OrderProductos": lambda: lw.lake_order_products(tables["shop_orders"]),
         "Productos": lambda: lw.lake_products_flat(tables["products"]),
     }
-    return _build(spark, target, builders, lw.lake_rejects(tables), LAKE_REJECT_SOURCE, keys)
+    return _build(spark, target, builders, lambda: lw.lake_rejects(tables), LAKE_REJECT_SOURCE, keys)
 
 
 def status_frame(spark: SparkSession, statuses: list[LoadStatus]) -> DataFrame:
@@ -144,6 +149,17 @@ VIEWS = {
 }
 
 
+def open_lake(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The lake tables under ``root`` that can be opened; the others are missing from the result."""
+    tables = {}
+    for name in schemas.LAKE_TABLES:
+        try:
+            tables[name] = read_lake(spark, root, name)
+        except AnalysisException:
+            continue
+    return tables
+
+
 def publish_report_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
     """Create or replace the five named report views over the given lake tables.
 
@@ -168,8 +184,7 @@ def run_build_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_build_warehouse_from_lake(spark: SparkSession, root: str) -> DataFrame:
-    tables = {name: read_lake(spark, root, name) for name in schemas.LAKE_TABLES}
-    return status_frame(spark, build_warehouse_from_lake(spark, tables, _dump_target(spark)))
+    return status_frame(spark, build_warehouse_from_lake(spark, open_lake(spark, root), _dump_target(spark)))
 
 
 def run_publish_report_views(spark: SparkSession, root: str) -> DataFrame:

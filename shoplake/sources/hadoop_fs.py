@@ -54,19 +54,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def move_files_into(spark: SparkSession, src_dir: str, dst_dir: str) -> int:
-    """Move the data files of ``src_dir`` into ``dst_dir`` (created if missing); returns the count."""
-    fs, hsrc, jvm = _fs(spark, src_dir)
-    hdst = jvm.org.apache.hadoop.fs.Path(dst_dir)
-    fs.mkdirs(hdst)
-    moved = 0
-    for status in fs.listStatus(hsrc):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith("_") and not name.startswith("."):
-            if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(hdst, name)):
-                raise OSError(f"could not move {status.getPath()} into {dst_dir}")
-            moved += 1
-    return moved
+def publish_folder(spark: SparkSession, src_dir: str, dst_dir: str) -> None:
+    """Move a whole folder to ``dst_dir`` with one rename; missing parents are made first."""
+    fs, hdst, _ = _fs(spark, dst_dir)
+    fs.mkdirs(hdst.getParent())
+    rename(spark, src_dir, dst_dir)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 from .. import schemas
 from . import hadoop_fs
 
+#: Names the folders of a Parquet table that hold one appended batch each; not a column of the table.
+BATCH = "appended_batch"
+
 
 @dataclass
 class WarehouseTarget:
@@ -49,7 +52,7 @@ class WarehouseTarget:
         if not hadoop_fs.exists(spark, self.path(table)):
             return None
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(self.path(table))
+        return reader.parquet(self.path(table)).drop(BATCH)
 
     def write(self, df: DataFrame, table: str) -> None:
         if self.url:
@@ -57,7 +60,7 @@ class WarehouseTarget:
              .option("numPartitions", str(self.jdbc_connections))
              .jdbc(self.url, table, properties=self.properties))
         else:
-            df.write.mode("append").parquet(self.path(table))
+            raise ValueError("Parquet targets are written by append()")
 
 
 def append(target: WarehouseTarget, df: DataFrame, table: str, columns: list[str]) -> int:
@@ -71,9 +74,9 @@ def append_counted(target: WarehouseTarget, df: DataFrame, table: str, columns:
 
     The counts are observed on the write itself, so the batch is computed exactly once.
     For a Parquet target the batch is written to a staging folder inside the target
-    root and its files are moved into the table only when it has rows, so an empty
-    batch leaves no trace and readers never see a half-written batch's files. A JDBC
-    write of an empty batch inserts nothing.
+    root, which becomes one folder of the table by a single rename if it has rows. An
+    empty batch leaves no trace, and a batch is in the table either wholly or not at
+    all, wherever a run stops. A JDBC write of an empty batch inserts nothing.
     """
     batch = df.select(*columns)
     observed = Observation(f"append_{table}")
@@ -87,7 +90,8 @@ def append_counted(target: WarehouseTarget, df: DataFrame, table: str, columns:
         batch.write.mode("errorifexists").parquet(staging)
         try:
             if int(observed.get["__rows"]) > 0:
-                hadoop_fs.move_files_into(batch.sparkSession, staging, target.path(table))
+                hadoop_fs.publish_folder(batch.sparkSession, staging,
+                                         f"{target.path(table)}/{BATCH}=b{uuid.uuid4().hex}")
         finally:
             hadoop_fs.remove_own_folder(batch.sparkSession, staging)
     metrics = observed.get

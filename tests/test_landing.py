@@ -244,6 +244,23 @@ def test_incremental_land_survives_stops(spark, data_root):
     assert got == dict(counts)
 
 
+def test_landing_goes_on_after_compaction(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shoplake.sources.lake import compact_lake_table
+    from shoplake.sources.tables import read_table
+    exports = read_table(spark, data_root, "kv_exports").where("source_table = 'orders'")
+    work = fresh_work_dir(spark, "compaction-test")
+    lake, state = f"{work}/lake", f"{work}/state"
+    last = exports.agg(F.max("page_no")).first()[0]
+    landing.incremental_land(spark, exports.where(F.col("page_no") < last), lake, state, pages_per_batch=1)
+    with pytest.raises(ValueError):
+        compact_lake_table(spark, f"{lake}/orders", landing.schemas.LANDED_TABLES["orders"])
+    landing.compact_landed_table(spark, lake, "orders")
+    landing.incremental_land(spark, exports, lake, state, pages_per_batch=1)
+    assert landing.read_landed(spark, lake, "orders").count() == exports.count()
+
+
 def test_lake_roundtrip_is_lossless(spark, data_root):
     from .conftest import duckdb_over
     actual = spark_rows(landing.run_lake_roundtrip(spark, data_root))
