@@ -126,7 +126,8 @@ def train(labelled: DataFrame, bits: int = BITS) -> np.ndarray:
         weights = ftrl_weights([x[1:] for x in examples], 1 << bits).astype("<f4")
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
 
-    return np.frombuffer(sample.repartition(1).mapInArrow(fit, "weights binary").first()[0], "<f4")
+    fitted = sample.repartition(1).mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(fitted[0], "<f4") if fitted else np.zeros((1 << bits) + 1, "<f4")
 
 
 def quality_scores(documents: DataFrame, weights: np.ndarray) -> DataFrame:
