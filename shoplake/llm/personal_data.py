@@ -239,8 +239,11 @@ def train_field(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> ShapeFie
     label them.
     """
     passage = F.regexp_extract(F.col("text").cast("string"), r"(?s)(?:^|\s)(.{0,100}[0-9].{0,100})(?:\s|$)", 1)
-    rows = documents.where(F.col("text").rlike("[0-9]")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select(
-        passage.alias("passage")).collect()
+    # The ids are picked first, so that no whole text leaves its task.
+    picked = documents.where(F.col("text").rlike("[0-9]")).select("doc_id").orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    rows = documents.join(F.broadcast(picked), "doc_id").select("doc_id", passage.alias("passage")).orderBy(
+        "doc_id", "passage").collect()
     return fit_field(*labelled_chains([r.passage for r in rows]))
 
 
