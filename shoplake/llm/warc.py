@@ -33,7 +33,7 @@ def _record_id(page_id: Column) -> Column:
 
 
 def page_records(pages: DataFrame, min_payload: int = MIN_PAYLOAD) -> DataFrame:
-    """One WARC record per page: page_id, header (text up to the blank line) and payload (bytes).
+    """One WARC record per page: page_id, header (text up to the blank line), payload (bytes) and its address.
 
     Of records with equal payloads of at least ``min_payload`` bytes, the one with the
     smallest page_id is a response and the others are revisits that refer to it; smaller
@@ -42,7 +42,8 @@ def page_records(pages: DataFrame, min_payload: int = MIN_PAYLOAD) -> DataFrame:
     """
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.encode(F.coalesce(
         F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload")).withColumn(
-        "address", F.sha2("payload", 256)).withColumn("bytes", F.octet_length("payload"))
+        "address", F.unhex(F.sha2("payload", 256))).withColumn("bytes", F.octet_length("payload")).withColumn(
+        "digest", base32_sha1(F.col("payload")))
     path = fresh_work_dir(pages.sparkSession, "page-payloads")
     rows.groupBy("address").agg(F.min("page_id").alias("first_id")).write.parquet(path)
     first = pages.sparkSession.read.parquet(path)
@@ -52,29 +53,32 @@ def page_records(pages: DataFrame, min_payload: int = MIN_PAYLOAD) -> DataFrame:
         F.lit("WARC/1.1"), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", _record_id(F.col("page_id"))),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("payload")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("WARC-Refers-To", F.when(revisit, _record_id(F.col("first_id")))),
         line("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
         line("X-Page-ID", F.col("page_id").cast("string")),
         line("X-Refers-To-Page-ID", F.when(revisit, F.col("first_id").cast("string"))),
         line("Content-Length", F.col("bytes").cast("string")))
-    return rows.join(first, "address").select("page_id", header.alias("header"), "payload")
+    # A left join, so that Spark leaves it out where only payloads are read.
+    return rows.join(first, "address", "left").select("page_id", header.alias("header"), "payload", "address")
 
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Store ``records`` (header, payload) under ``path``: headers with their payload's address, and each payload once.
 
-    Copies of a payload collapse before the shuffle, so one that fills a third of the records
-    leaves each task once.
+    Records may bring their payload's ``address``; otherwise it is computed, and a null
+    payload is empty. Copies of a payload collapse before the shuffle, so one that fills a
+    third of the records leaves each task once.
     """
-    addressed = records.select("header", F.coalesce("payload", F.lit(b"")).alias("payload")).withColumn(
+    addressed = records if "address" in records.columns else records.select(
+        "header", F.coalesce("payload", F.lit(b"")).alias("payload")).withColumn(
         "address", F.unhex(F.sha2("payload", 256)))
     addressed.select("header", "address").write.parquet(f"{path}/headers")
-    addressed.groupBy("address", "payload").agg(F.count("*").alias("records")).write.parquet(f"{path}/payloads")
+    addressed.select("address", "payload").distinct().write.parquet(f"{path}/payloads")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """address, payload and records of every stored payload, each checked against its address."""
+    """address and payload of every stored payload, each checked against its address."""
     stored = spark.read.parquet(f"{path}/payloads")
     intact = F.unhex(F.sha2("payload", 256)) == F.col("address")
     return stored.withColumn("payload", F.when(intact, F.col("payload")).otherwise(
