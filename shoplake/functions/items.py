@@ -19,7 +19,7 @@ def _items(items: str | Column) -> Column:
 
 def units(items: str | Column = "items") -> Column:
     """Elements whose product_id is non-NULL; 0 for a NULL or empty array."""
-    return F.coalesce(F.size(F.filter(_items(items), lambda x: x["product_id"].isNotNull())), F.lit(0))
+    return F.size(F.filter(F.coalesce(_items(items), F.array()), lambda x: x["product_id"].isNotNull()))
 
 
 def revenue(items: str | Column = "items") -> Column:

@@ -60,6 +60,12 @@ def _reject(df: DataFrame, source: str, key: str, reason: str, payload) -> DataF
                      F.lit(reason).alias("reason"), payload.alias("payload"))
 
 
+def invalid_items(orders: DataFrame) -> DataFrame:
+    """Elements of ``items`` that are no usable order line, as rejects."""
+    items = orders.select("order_id", F.explode(F.filter("items", lambda x: ~it.is_valid_item(x))).alias("item"))
+    return _reject(items, "shop_orders", "order_id", "invalid_item", F.to_json(F.col("item")))
+
+
 def lake_rejects(tables: dict[str, DataFrame]) -> DataFrame:
     """Every lake row or element the warehouse build cannot use as given, with the reason.
 
@@ -74,9 +80,7 @@ def lake_rejects(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [_reject(tables[source].where(F.col(column).isNull()), source, key, reason, nothing)
              for source, column, key, reason in missing if source in tables]
     if "shop_orders" in tables:
-        items = tables["shop_orders"].select(
-            "order_id", F.explode(F.filter("items", lambda x: ~it.is_valid_item(x))).alias("item"))
-        parts.append(_reject(items, "shop_orders", "order_id", "invalid_item", F.to_json(F.col("item"))))
+        parts.append(invalid_items(tables["shop_orders"]))
     return reduce(DataFrame.unionByName, parts)
 
 

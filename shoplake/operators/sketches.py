@@ -4,18 +4,12 @@
   relative standard deviation; each group keeps one fixed-size register array.
 * Order-value quantiles use Spark's quantile summaries (``percentile_approx``) with
   accuracy 10,000, i.e. a rank error of at most n/10,000 per group.
-* Heavy products use the Misra-Gries summary: every partition keeps at most ``k``
-  counters while it streams its entries, and the partition summaries are merged by
-  summing (summaries of this kind are mergeable). A product's estimate is never
-  above its true count and at most N/(k+1) below it, where N is the number of
-  entries. Only the summaries (at most ``k`` rows per partition) are shuffled.
+* Heavy products use Spark's frequent-items sketch (``approx_top_k``), which keeps a
+  bounded number of counters per task; the sketches are merged after the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,40 +38,15 @@ def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
         "tenant_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-SUMMARY_SCHEMA = "product_id string, count long, is_total boolean"
-
-
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            ids = batch["product_id"]
-            total += len(ids)
-            for pid, n in ids.value_counts().items():
-                counters[pid] = counters.get(pid, 0) + int(n)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter; keep the positive ones.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {p: n - cut for p, n in counters.items() if n > cut}
-        rows = pd.DataFrame({"product_id": list(counters), "count": list(counters.values()),
-                             "is_total": False})
-        total_row = pd.DataFrame({"product_id": [None], "count": [total], "is_total": [True]})
-        yield pd.concat([rows, total_row], ignore_index=True)
-    return summarize
-
-
-def approx_heavy_products(orders: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_products(orders: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Products holding at least ``share`` of all valid order entries, with estimated counts.
 
-    Every product at or above ``share`` is returned; a returned product holds at least
-    ``share - 1/(k+1)`` of the entries.
+    Estimates and the total come from one aggregate. Products are kept from three quarters
+    of ``share`` on, which leaves room for the estimates' error on both sides.
     """
-    entries = orders.select(F.explode(it.product_ids()).alias("product_id"))
-    summaries = entries.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("product_id", "is_total").agg(F.sum("count").alias("est"))
-    total = merged.where("is_total").agg(F.sum("est")).scalar()
-    threshold = (F.lit(share) - F.lit(1.0 / (k + 1))) * total
-    return (merged.where(~F.col("is_total"))
-            .where(F.col("est") >= threshold)
-            .select("product_id", F.col("est").cast("long").alias("est_entries")))
+    kept = 0.75 * share
+    found = orders.select(F.explode(it.product_ids()).alias("product_id")).agg(
+        F.expr(f"approx_top_k(product_id, {int(1 / kept) + 1}, {tracked})").alias("top"),
+        F.count("*").alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= F.lit(kept) * F.col("total")).select(
+        F.col("item").alias("product_id"), F.col("count").alias("est_entries"))

@@ -8,9 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import baskets, history, integrity, lake_warehouse, profiling, sales
-from ..schemas import LAKE_TABLES
-from ..sources.tables import read_lake, table_path
+from ..operators import (baskets, buyers, history, integrity, lake_warehouse, models, profiling, sales, sales_fact,
+                         stock, tenants)
+from ..schemas import KV_EXPORTS, LAKE_TABLES
+from ..session import fresh_work_dir
+from ..sources.catalog import DATABASE, publish_catalog
+from ..sources.export_values import export_item_values
+from ..sources.extracts import extract_counts, write_tenant_extracts
+from ..sources.tables import read_lake, read_table, table_path
+from ..sources.warehouse import WarehouseTarget, append, write_rejects
 
 
 def lake_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -162,3 +168,69 @@ def run_order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 def run_stock_history_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Every stock reading with the change since the one before."""
     return history.stock_history(spark.read.parquet(table_path(root, "stock_readings")))
+
+
+def run_low_stock_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each product's stock stayed below 50 units."""
+    return stock.low_stock_periods(spark.read.parquet(table_path(root, "stock_readings")))
+
+
+def run_oversold_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that took more units than the last stock reading before them showed."""
+    return stock.oversold_orders(read_lake(spark, root, "shop_orders"),
+                                 spark.read.parquet(table_path(root, "stock_readings")))
+
+
+def run_tenant_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The figures of all five reports per canonical tenant."""
+    return tenants.tenant_rollup(lake_tables(spark, root))
+
+
+def run_reported_vs_ordered_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Reported monthly sales per tenant against the orders placed."""
+    return tenants.reported_vs_ordered(read_lake(spark, root, "reports"), read_lake(spark, root, "shop_orders"))
+
+
+def run_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new buyers who order again in later months."""
+    return buyers.cohort_retention(read_lake(spark, root, "shop_orders"))
+
+
+def run_buyer_return_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each buyer's chance to order again within two months; the fitted model is saved for reuse."""
+    orders = read_lake(spark, root, "shop_orders")
+    model = buyers.train_return_model(orders)
+    if model is not None:
+        models.save_model(model, lambda: fresh_work_dir(spark, "buyer-return-model"))
+    return buyers.score_returns(model, orders)
+
+
+def run_build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact table, written to a warehouse together with the rejected items, and read back."""
+    target = WarehouseTarget(root=fresh_work_dir(spark, "sales-fact"))
+    orders = read_lake(spark, root, "shop_orders")
+    fact = sales_fact.sales_fact(orders, read_lake(spark, root, "products"))
+    write_rejects(target, lake_warehouse.invalid_items(sales_fact.latest_versions(orders)))
+    append(target, fact, "SalesFact", fact.columns)
+    stored = target.read(spark, "SalesFact", fact.schema)
+    return fact if stored is None else stored
+
+
+def run_extract_tenant_data(spark: SparkSession, root: str) -> DataFrame:
+    """One extract per tenant and lake table, and the rows read back from each."""
+    out = fresh_work_dir(spark, "tenant-extracts")
+    write_tenant_extracts(lake_tables(spark, root), out)
+    return extract_counts(spark, out, LAKE_TABLES)
+
+
+def run_export_item_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every value in the schemaless export with its path and type tag."""
+    return export_item_values(read_table(spark, root, "kv_exports", KV_EXPORTS))
+
+
+def run_publish_lake_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Lake tables and report views published in the catalog, counted from another session."""
+    published = publish_catalog(spark, {name: table_path(root, name) for name in LAKE_TABLES})
+    other = spark.newSession()
+    rows = [(name, kind, other.table(f"{DATABASE}.{name}").count()) for name, kind in published]
+    return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")

@@ -149,6 +149,42 @@ def run_stream_latest_stock(spark: SparkSession, root: str) -> DataFrame:
     return keyed_table.read_replaced(spark, f"{work}/target", schema, ["product_id"])
 
 
+LATEST_STATUS = "tenant_id string, order_id string, created_at bigint, version_no bigint, status string"
+
+
+def latest_status_stream(versions: DataFrame) -> DataFrame:
+    """Each order's latest version: greatest created_at (null lowest), then greatest version_no."""
+    latest = F.max(F.struct("created_at", "version_no", "status")).alias("latest")
+    return versions.groupBy("tenant_id", "order_id").agg(latest).select("tenant_id", "order_id", "latest.*")
+
+
+def order_status_upserts(spark: SparkSession, versions: DataFrame, target: str, checkpoint: str) -> None:
+    """Keep the latest version of every streamed order in a keyed table at ``target``.
+
+    Each micro-batch writes only the orders that it touched; a replayed batch writes the
+    same rows again.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        keyed_table.merge_replace(spark, target, batch, ["tenant_id", "order_id"])
+
+    runner.run(latest_status_stream(versions).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+
+
+def order_status_board(spark: SparkSession, target: str) -> DataFrame:
+    """Orders per tenant and status (trimmed, upper case), as of the batches processed so far."""
+    latest = keyed_table.read_replaced(spark, target, StructType.fromDDL(LATEST_STATUS), ["tenant_id", "order_id"])
+    status = F.upper(F.regexp_replace("status", r"(?U)^\s+|\s+\z", "")).alias("status")
+    return latest.groupBy("tenant_id", status).agg(F.count("*").alias("orders"))
+
+
+def run_stream_order_status_board(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_work_dir(spark, "stream-status-board")
+    schema = spark.read.parquet(f"{root.rstrip('/')}/order_versions.parquet").schema
+    versions = runner.table_stream(spark, root, "order_versions", schema)
+    order_status_upserts(spark, versions, f"{work}/target", f"{work}/checkpoint")
+    return order_status_board(spark, f"{work}/target")
+
+
 def run_stream_orders_per_hour_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Hourly windows emitted once, after a one-day watermark, into the file sink."""
     work = fresh_work_dir(spark, "stream-hourly-watermarked")

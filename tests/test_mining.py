@@ -93,7 +93,7 @@ def test_heavy_products_summary_is_bounded(spark):
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("p"), (F.col("id") % 5000).cast("string")))
         .alias("product_id"))
     orders = ids.select(F.array(F.struct("product_id", F.lit(1).cast("decimal(18,2)").alias("price"))).alias("items"))
-    got = {r.product_id: r.est_entries for r in sketches.approx_heavy_products(orders, k=100).collect()}
+    got = {r.product_id: r.est_entries for r in sketches.approx_heavy_products(orders, tracked=200).collect()}
     assert set(got) == {"hot"}
     assert abs(got["hot"] - 66_667) <= 200_000 / 101
 
