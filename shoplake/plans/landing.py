@@ -73,6 +73,19 @@ def decode_inferred(lines: DataFrame) -> dict[str, DataFrame]:
     return {"main": decoded}
 
 
+def land_inferred(lines: DataFrame, lake_root: str, table: str) -> dict[str, DataFrame]:
+    """Land export lines under a schema inferred from them; returns the tables read back.
+
+    The rows go to ``table``, and the leaves of a ``data`` object to ``<table>_data``.
+    """
+    landed = {}
+    for part, frame in decode_inferred(lines).items():
+        name = table if part == "main" else f"{table}_data"
+        write_lake_table(frame, table_dir(lake_root, name))
+        landed[name] = read_lake_table(lines.sparkSession, table_dir(lake_root, name), frame.schema)
+    return landed
+
+
 def land_table(exports: DataFrame, source_table: str, lake_root: str) -> int:
     """Land one source table's export lines into the lake; returns the rows written."""
     frames = decode_table(export_lines(exports, source_table), source_table)
@@ -293,4 +306,5 @@ def run_lake_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def run_land_export_inferred(spark: SparkSession, root: str) -> DataFrame:
     """The products export landed with a schema inferred from its own lines."""
-    return decode_inferred(export_lines(_exports(spark, root), "products"))["main"]
+    lines = export_lines(_exports(spark, root), "products")
+    return land_inferred(lines, fresh_work_dir(spark, "lake"), "products")["products"]

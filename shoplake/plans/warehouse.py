@@ -65,7 +65,8 @@ def _build(spark: SparkSession, target: WarehouseTarget, builders: dict, rejects
     reject_counts: dict[str, int] = {}
     out = []
     try:
-        _, reject_counts = write_rejects(target, rejects(), sources=sorted(set(reject_source.values())))
+        _, reject_counts = write_rejects(
+            target, rejects(), sources=sorted(set(reject_source.values())), once=keys is not None)
     except Exception as exc:  # the tables still load, but the run reports that their rejects are missing
         out.append(LoadStatus("Rejects", "failed", 0, 0, f"{type(exc).__name__}: {exc}"))
     for name in schemas.WAREHOUSE_ORDER:

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -102,67 +103,32 @@ def _key_text(keys: list[str]):
     return F.to_json(F.struct(*[F.col(k) for k in keys]))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
-
-
 def keyed_split(batch: DataFrame, keys: list[str], required: list[str],
-                existing_keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Split a batch into (accepted rows, refused rows) under a declared key.
-
-    Refused: a NULL in a required column; a key already in ``existing_keys``; every
-    row of a repeated key except one. The kept row of a key is its smallest row by
-    content, so a retried task makes the same choice. Identical rows are counted and
-    re-expanded rather than ranked, and a key's rows are reduced by aggregation (which
-    combines map-side) rather than by a window, so a key holding a large share of the
-    batch does not land in one task.
+                existing_keys: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split a batch into (accepted rows, refused rows) under a declared key, and the cached frame behind both.
+
+    Refused: a NULL in a required column; a key already in ``existing_keys``; every row of
+    a repeated key except one. The kept row of a key is its smallest row by content, so a
+    retried task makes the same choice. Identical rows are first counted, which combines
+    map-side, so only the few distinct versions of a key are ranked against each other.
     """
     columns = batch.columns
-    others = [c for c in columns if c not in keys]
-    missing = None
-    for c in required:
-        cond = F.col(c).isNull()
-        missing = cond if missing is None else missing | cond
-    complete = batch.where(~missing) if missing is not None else batch
-    refused_parts = [batch.where(missing)] if missing is not None else []
-    cached: list[DataFrame] = []
-
+    counted = batch.groupBy(*columns).agg(F.count("*").alias("__n"))
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in required], F.lit(True))
+    usable = counted.where(complete)
     if existing_keys is not None:
-        # One left join marks the rows whose key the target already holds.
-        known = existing_keys.select(*keys).dropDuplicates().withColumn("__known", F.lit(True))
-        marked_known = (_null_safe_join(complete.alias("b"), known.alias("t"), keys, "left")
-                        .select(*[F.col(f"b.{c}") for c in columns], F.col("t.__known")))
-        marked_known = marked_known.persist()
-        cached.append(marked_known)
-        refused_parts.append(marked_known.where(F.col("__known").isNotNull()).drop("__known"))
-        complete = marked_known.where(F.col("__known").isNull()).drop("__known")
-
-    # Both the accepted and the refused rows derive from this aggregate; keep it for both.
-    distinct = complete.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).persist()
-    cached.append(distinct)
-    kept = (distinct.groupBy(*keys)
-            .agg(F.min(F.struct(*[F.col(c) for c in others], F.col("__n"))).alias("__k"))
-            .select(*keys, *[F.col("__k")[c].alias(c) for c in others], F.col("__k.__n").alias("__n")))
-    accepted = kept.select(*columns)
-
-    marked = _null_safe_join(
-        distinct.alias("d"),
-        kept.select(*keys, F.struct(*others).alias("__kept")).alias("k"), keys, "inner"
-    ).select(*[F.col(f"d.{c}") for c in columns], F.col("d.__n"),
-             (F.struct(*[F.col(f"d.{c}") for c in others]) == F.col("k.__kept")).alias("__is_kept"))
-    copies = F.when(F.col("__is_kept"), F.col("__n") - 1).otherwise(F.col("__n"))
-    extra = (marked.where(copies > 0)
-             .select(*columns, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("__c"))
-             .select(*columns))
-    refused_parts.append(extra)
-    refused = refused_parts[0]
-    for part in refused_parts[1:]:
-        refused = refused.unionByName(part)
-    return accepted, refused, cached
+        known = existing_keys.select(*keys).distinct().withColumn("__known", F.lit(True)).alias("t")
+        same = reduce(Column.__and__, [F.col(f"b.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys])
+        usable = usable.alias("b").join(known, same, "left").select("b.*", "__known")
+    else:
+        usable = usable.withColumn("__known", F.lit(None).cast("boolean"))
+    others = [c for c in columns if c not in keys] or keys
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*others)) == 1
+    marked = usable.withColumn("__kept", F.col("__known").isNull() & first).drop("__known").unionByName(
+        counted.where(~complete).withColumn("__kept", F.lit(False))).persist()
+    copies = F.col("__n") - F.col("__kept").cast("int")
+    refused = marked.where(copies > 0).select(*columns, F.explode(F.sequence(F.lit(1), copies)).alias("__copy"))
+    return marked.where("__kept").select(*columns), refused.select(*columns), marked
 
 
 def constraint_rejects(refused: DataFrame, source: str, keys: list[str]) -> DataFrame:
@@ -180,19 +146,31 @@ def keyed_append(spark: SparkSession, target: WarehouseTarget, df: DataFrame, ta
     Returns (rows written, rows refused). The refused rows are written first, while
     the target still holds only earlier loads; the accepted rows are appended after.
     """
-    batch = df.select(*columns)
     existing = target.read(spark, table, schema)
-    accepted, refused, cached = keyed_split(batch, keys, list(required or keys), existing)
+    accepted, refused, cached = keyed_split(df.select(*columns), keys, list(required or keys), existing)
     try:
-        refused_count, _ = write_rejects(target, constraint_rejects(refused, table, keys), rejects_table)
+        refused_count, _ = write_rejects(target, constraint_rejects(refused, table, keys), rejects_table, once=True)
         written = append(target, accepted, table, columns)
     finally:
-        for df in cached:
-            df.unpersist()
+        cached.unpersist()
     return written, refused_count
 
 
 def write_rejects(target: WarehouseTarget, rejects: DataFrame, table: str = "Rejects",
-                  sources: list[str] | None = None) -> tuple[int, dict]:
-    """Append rejects rows; returns (rows written, rows per source for ``sources``)."""
-    return append_counted(target, rejects, table, schemas.REJECTS.fieldNames(), "source", sources)
+                  sources: list[str] | None = None, once: bool = False) -> tuple[int, dict]:
+    """Append rejects rows; returns (rows rejected, rows per source for ``sources``).
+
+    With ``once``, rows that the table already holds are not recorded again, so running the
+    same load again leaves the table unchanged.
+    """
+    columns = schemas.REJECTS.fieldNames()
+    if not once:
+        return append_counted(target, rejects, table, columns, "source", sources)
+    found = rejects.select(*columns).persist()
+    try:
+        counts = {r["source"]: r["count"] for r in found.groupBy("source").count().collect()}
+        recorded = target.read(found.sparkSession, table, schemas.REJECTS)
+        append(target, found if recorded is None else found.exceptAll(recorded.select(*columns)), table, columns)
+    finally:
+        found.unpersist()
+    return sum(counts.values()), {g: counts.get(g, 0) for g in sources or []}

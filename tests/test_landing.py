@@ -305,3 +305,15 @@ def test_land_all_tables_partition_first(spark, small_root):
         assert_same_rows(spark_rows(landing.read_landed(spark, lake2, table)),
                          spark_rows(landing.read_landed(spark, lake, table)), table)
     assert not os.listdir(os.path.join(lake2.replace("file:", ""), "_staging"))
+
+
+def test_inferred_landing_keeps_every_tag(spark, tmp_path):
+    # Made-up items: sets of each kind, and one attribute under many tags.
+    from shoplake.plans.landing import land_inferred
+    tagged = ['{"S": "x"}', '{"N": "12"}', '{"BOOL": true}', '{"M": {"k": {"S": "v"}}}', '{"NULL": true}']
+    items = [f'{{"Item": {{"id": {{"S": "{i}"}}, "mixed": {value}, "n": {{"NS": ["1.10", "2"]}}, "b": {{"BS": ["AQ=="]}}}}}}'
+             for i, value in enumerate(tagged)]
+    lines = spark.createDataFrame([(item,) for item in items], "item string")
+    rows = land_inferred(lines, str(tmp_path), "things")["things"].orderBy("id").collect()
+    assert [r.mixed for r in rows] == ["x", "12", "true", '{"k":{"S":"v"}}', None]
+    assert {(tuple(r.n), tuple(r.b)) for r in rows} == {(("1.10", "2"), ("AQ==",))}

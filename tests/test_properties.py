@@ -114,8 +114,7 @@ def test_jobs_stay_exact_under_skew(spark):
                                             ["tenant_id", "order_id"], ["tenant_id", "order_id"], None)
     assert accepted.count() + refused.count() == len(rows)
     assert accepted.count() == len({(r.tenant_id, r.order_id) for r in rows})
-    for df in cached:
-        df.unpersist()
+    cached.unpersist()
     plan = reports.top_selling_products(orders)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     orders.unpersist()

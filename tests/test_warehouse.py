@@ -123,3 +123,16 @@ def test_build_warehouse_partition_first_matches(spark, small_root):
         [(s.table_name, s.status, s.rows_written, s.rows_rejected) for s in staged]
     for name in [*schemas.WAREHOUSE_ORDER, "Rejects"]:
         assert_same_rows(spark_rows(t2.read(spark, name)), spark_rows(t1.read(spark, name)), name)
+
+
+def test_running_a_keyed_load_again_changes_nothing(spark, tmp_path):
+    from shoplake.sources.warehouse import WarehouseTarget, keyed_append
+    target = WarehouseTarget(root=str(tmp_path))
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 5), (None, 7)], "k string, v int")
+    results, rejects = [], []
+    for _ in range(3):
+        results.append(keyed_append(spark, target, rows, "T", ["k", "v"], ["k"]))
+        rejects.append(target.read(spark, "Rejects").count())
+    assert results == [(2, 3), (0, 5), (0, 5)]
+    assert rejects == [3, 5, 5]
+    assert {tuple(r) for r in target.read(spark, "T").collect()} == {("a", 1), ("b", 5)}
