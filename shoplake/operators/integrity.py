@@ -121,10 +121,11 @@ def items_without_catalog_product(orders: DataFrame, products: DataFrame) -> Dat
         F.col("product_id").isNotNull() & (F.col("product_id") != ""))
     per_order = entries.groupBy("product_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
     catalog = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    # One row per product before the join, so that a best-seller's orders do not meet in one task.
     return (
-        per_order.join(catalog, "product_id", "left_anti")
-        .groupBy("product_id")
+        per_order.groupBy("product_id")
         .agg(F.sum("n").alias("entries"), F.count("order_id").alias("orders"))
+        .join(catalog, "product_id", "left_anti")
     )
 
 

@@ -28,6 +28,8 @@ from ..sources.tables import read_lake, read_table
 
 SOURCE_TABLES = ["orders", "billing", "products", "inventory", "reports"]
 SIDE_TABLE = "products_data"
+#: Names the folders of a lake table that hold one batch of pages each.
+BATCH_FOLDER = "first_page"
 
 
 @dataclass
@@ -172,54 +174,54 @@ def lake_roundtrip(spark: SparkSession, orders: DataFrame, path: str) -> DataFra
     return read_lake_table(spark, path, schemas.SHOP_ORDERS)
 
 
-def write_progress(spark: SparkSession, path: str, pages: list[int]) -> None:
-    """Durably record landed pages: one small JSON file, appended after the pages' rows committed."""
-    spark.createDataFrame([(p,) for p in pages], "page_no bigint").coalesce(1) \
-        .write.mode("append").json(path)
+def record_progress(spark: SparkSession, path: str, page: int) -> None:
+    """Durably record that all pages up to ``page`` are landed: one small JSON file, written after their rows."""
+    spark.createDataFrame([(page,)], "page_no bigint").coalesce(1).write.mode("append").json(path)
 
 
-def pages_done(spark: SparkSession, path: str) -> set[int]:
-    """Pages recorded in the progress log (none before the first batch is recorded)."""
+def last_page_done(spark: SparkSession, path: str) -> int | None:
+    """The highest page in the progress log (None before the first batch is recorded)."""
     if not exists(spark, path):
-        return set()
-    return {r.page_no for r in spark.read.schema("page_no bigint").json(path).distinct().collect()}
+        return None
+    return spark.read.schema("page_no bigint").json(path).agg(F.max("page_no")).first()[0]
 
 
 def incremental_land(spark: SparkSession, exports: DataFrame, lake_root: str, state_path: str,
                      pages_per_batch: int = 4096, after_batch=None) -> None:
     """Land the export page by page in ascending page order, restartably.
 
-    Pages are landed in batches of ``pages_per_batch``. Each table's lake folder is
-    partitioned by ``page_no`` and a batch replaces exactly its own page partitions,
-    so a page that was partly written when a run stopped is rewritten, not doubled.
-    A batch's pages are recorded in the progress log at ``state_path`` only after all
-    tables' rows for them are committed, and a restart skips recorded pages. Because
-    pages are done in ascending order, the pages done always precede the pages to do,
-    so a batch is a page-number range, which the scan filters on directly. The page
-    numbers (one value per page) are the only thing collected to the driver.
+    Pages are landed in batches of ``pages_per_batch``. A batch is one folder in each
+    table's lake folder, named by its first page. Its last page is recorded in the progress
+    log at ``state_path`` only after all tables' rows are committed, and a restart goes on
+    with the pages above the highest one recorded. A batch that was partly written when a
+    run stopped begins at the same page again, so its folders are replaced, not doubled,
+    even if the new batch is of another size. Pages must therefore arrive in ascending
+    order too: one below the highest recorded page is taken as done. The driver holds two
+    page numbers, however many pages there are.
     """
-    done = pages_done(spark, state_path)
-    todo = sorted(r.page_no for r in exports.select("page_no").distinct().collect()
-                  if r.page_no not in done)
-    for start in range(0, len(todo), pages_per_batch):
-        batch = todo[start:start + pages_per_batch]
-        lines = exports.where(F.col("page_no").between(batch[0], batch[-1]))
+    done = last_page_done(spark, state_path)
+    while True:
+        todo = exports if done is None else exports.where(F.col("page_no") > done)
+        first, last = todo.select("page_no").distinct().orderBy("page_no").limit(pages_per_batch).agg(
+            F.min("page_no"), F.max("page_no")).first()
+        if first is None:
+            return
+        lines = exports.where(F.col("page_no").between(first, last))
         for table in SOURCE_TABLES:
-            frames = decode_table(export_lines(lines, table), table, keep=("page_no",))
-            for name, frame in frames.items():
-                write_lake_table(frame, table_dir(lake_root, name), mode="overwrite",
-                                 partition_by=["page_no"], dynamic=True)
-        write_progress(spark, state_path, batch)
+            for name, frame in decode_table(export_lines(lines, table), table).items():
+                write_lake_table(frame, f"{table_dir(lake_root, name)}/{BATCH_FOLDER}={first}", mode="overwrite")
+        record_progress(spark, state_path, last)
+        done = last
         if after_batch is not None:
-            after_batch(batch)
+            after_batch((first, last))
 
 
 def compact_landed_table(spark: SparkSession, lake_root: str, table: str,
                          target_file_bytes: int = 128 * 1024 * 1024) -> dict:
-    """Compact a table landed by ``incremental_land``; its page folders stay, so further pages can land."""
+    """Compact a table landed by ``incremental_land``; its batch folders stay, so further pages can land."""
     schema = schemas.LANDED_PRODUCTS_DATA if table == SIDE_TABLE else schemas.LANDED_TABLES[table]
-    with_page = StructType([*schema.fields, StructField("page_no", LongType())])
-    return compact_lake_table(spark, table_dir(lake_root, table), with_page, target_file_bytes, ["page_no"])
+    with_batch = StructType([*schema.fields, StructField(BATCH_FOLDER, LongType())])
+    return compact_lake_table(spark, table_dir(lake_root, table), with_batch, target_file_bytes, [BATCH_FOLDER])
 
 
 def lake_row_counts(spark: SparkSession, lake_root: str, tables: list[str]) -> DataFrame:

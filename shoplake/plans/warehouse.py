@@ -21,6 +21,7 @@ from ..operators import dump_warehouse as dw
 from ..operators import lake_warehouse as lw
 from ..operators import reports
 from ..session import fresh_work_dir
+from ..sources.repair import repair_table
 from ..sources.tables import read_lake, read_table
 from ..sources.warehouse import WarehouseTarget, append, keyed_append, write_rejects
 
@@ -117,14 +118,8 @@ def build_warehouse(spark: SparkSession, dumps: DataFrame, target: WarehouseTarg
     return _build(spark, target, builders, lambda: dw.rejects(dumps), DUMP_REJECT_SOURCE, keys, after_table)
 
 
-def build_warehouse_from_lake(spark: SparkSession, tables: dict[str, DataFrame],
-                              target: WarehouseTarget,
-                              keys: dict[str, list[str]] | None = None) -> list[LoadStatus]:
-    """Build the six warehouse tables plus rejects from the typed lake tables.
-
-    A lake table missing from ``tables`` fails the warehouse tables made from it, not the others.
-    """
-    builders = {
+def _lake_builders(tables: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    return {
         "Reports": lambda: lw.lake_reports_flat(tables["reports"]),
         "Billing": lambda: lw.lake_billing_flat(tables["billing"]),
         "Inventory": lambda: lw.lake_inventory_flat(tables["inventory"]),
@@ -132,7 +127,29 @@ def build_warehouse_from_lake(spark: SparkSession, tables: dict[str, DataFrame],
         "OrderProductos": lambda: lw.lake_order_products(tables["shop_orders"]),
         "Productos": lambda: lw.lake_products_flat(tables["products"]),
     }
-    return _build(spark, target, builders, lambda: lw.lake_rejects(tables), LAKE_REJECT_SOURCE, keys)
+
+
+def build_warehouse_from_lake(spark: SparkSession, tables: dict[str, DataFrame],
+                              target: WarehouseTarget,
+                              keys: dict[str, list[str]] | None = None) -> list[LoadStatus]:
+    """Build the six warehouse tables plus rejects from the typed lake tables.
+
+    A lake table missing from ``tables`` fails the warehouse tables made from it, not the others.
+    """
+    return _build(spark, target, _lake_builders(tables), lambda: lw.lake_rejects(tables), LAKE_REJECT_SOURCE, keys)
+
+
+def repair_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target: WarehouseTarget) -> DataFrame:
+    """Bring the six warehouse tables back in line with the lake after repeated or stopped appends.
+
+    Returns per table how many rows were missing, how many were surplus, and how many it
+    holds now. A table that already agrees with the lake is left untouched.
+    """
+    repairs = []
+    for name, build in _lake_builders(tables).items():
+        done = repair_table(spark, target, name, build().select(*WH_SCHEMAS[name].fieldNames()))
+        repairs.append((name, done.missing, done.surplus, done.rows_after))
+    return spark.createDataFrame(repairs, "table_name string, missing bigint, surplus bigint, rows_after bigint")
 
 
 def status_frame(spark: SparkSession, statuses: list[LoadStatus]) -> DataFrame:

@@ -244,6 +244,24 @@ def test_incremental_land_survives_stops(spark, data_root):
     assert got == dict(counts)
 
 
+def test_partly_written_batch_is_replaced_by_a_smaller_one(spark, data_root, monkeypatch):
+    from shoplake.sources.tables import read_table
+    exports = read_table(spark, data_root, "kv_exports")
+    work = fresh_work_dir(spark, "incremental-test")
+    lake, state = f"{work}/lake", f"{work}/state"
+
+    def stop(*_):
+        raise OSError("stopped before the batch was recorded")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "record_progress", stop)
+        with pytest.raises(OSError):
+            landing.incremental_land(spark, exports, lake, state)
+    landing.incremental_land(spark, exports, lake, state, pages_per_batch=5)
+    got = {r.source_table: r.rows for r in landing.lake_row_counts(spark, lake, landing.SOURCE_TABLES).collect()}
+    assert got == {r.source_table: r["count"] for r in exports.groupBy("source_table").count().collect()}
+
+
 def test_landing_goes_on_after_compaction(spark, data_root):
     from pyspark.sql import functions as F
 

@@ -136,3 +136,42 @@ def test_running_a_keyed_load_again_changes_nothing(spark, tmp_path):
     assert results == [(2, 3), (0, 5), (0, 5)]
     assert rejects == [3, 5, 5]
     assert {tuple(r) for r in target.read(spark, "T").collect()} == {("a", 1), ("b", 5)}
+
+
+def test_repair_adds_missing_and_removes_surplus_rows(spark):
+    from shoplake.sources.repair import repair_table
+    shape = "id int, name string"
+    target = WarehouseTarget(root=fresh_work_dir(spark, "repair-test"))
+    due = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (None, None)], shape)
+    held = spark.createDataFrame([(1, "a"), (2, None), (2, None), (2, None), (4, "d"), (None, None)], shape)
+    append(target, held, "T", ["id", "name"])
+    assert repair_table(spark, target, "T", due) == (2, 3, 5)
+    assert Counter(map(tuple, target.read(spark, "T").collect())) == Counter(map(tuple, due.collect()))
+    files = sorted(target.read(spark, "T").inputFiles())
+    assert repair_table(spark, target, "T", due) == (0, 0, 5)
+    assert sorted(target.read(spark, "T").inputFiles()) == files
+    append(target, due, "T", ["id", "name"])  # further batches still land beside the repaired rows
+    assert target.read(spark, "T").count() == 10
+    assert repair_table(spark, target, "New", due) == (5, 0, 5)
+    assert repair_table(spark, target, "T", due.limit(0)) == (0, 10, 0)
+    assert target.read(spark, "T", due.schema).count() == 0
+
+
+def test_failed_repair_leaves_the_table(spark, monkeypatch):
+    import pytest
+
+    from shoplake.sources import repair
+    target = WarehouseTarget(root=fresh_work_dir(spark, "repair-test"))
+    append(target, spark.range(3), "T", ["id"])
+    publish, calls = repair.hadoop_fs.publish_folder, []
+
+    def fail_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("no room")
+        publish(*args)
+
+    monkeypatch.setattr(repair.hadoop_fs, "publish_folder", fail_second)
+    with pytest.raises(OSError):
+        repair.repair_table(spark, target, "T", spark.range(5))
+    assert target.read(spark, "T").count() == 3
