@@ -12,12 +12,13 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 FLUSH_KEYS = 1 << 20
 
@@ -58,6 +59,27 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order].astype(np.int64), first)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, all first bytes before all second ones, which compress well where values are small."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of queries built and run in here as soon as they end."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @dataclass
 class SortedCounts:
     """The files of all buckets; ``notes`` has what the merge noted of each bucket."""
@@ -92,6 +114,16 @@ class SortedCounts:
                 places[rows[hit]], counts[rows[hit]] = at[hit], numbers[at[hit]]
         return places, counts
 
+    def at(self, places: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Key and count at every place of a bucket."""
+        keys, counts = np.zeros(len(places), np.uint64), np.zeros(len(places), np.int64)
+        order = np.argsort(buckets, kind="stable")
+        cuts = np.flatnonzero(np.diff(buckets[order])) + 1
+        for rows in np.split(order, cuts) if len(order) else []:
+            known, numbers = self.arrays(int(buckets[rows[0]]))
+            keys[rows], counts[rows] = known[places[rows]], numbers[places[rows]]
+        return keys, counts
+
 
 def count_keys(rows: DataFrame, keyed: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, ...]]],
                path: str, note: Callable[[np.ndarray, np.ndarray], list[int]] | None = None) -> SortedCounts:
@@ -118,8 +150,9 @@ def count_keys(rows: DataFrame, keyed: Callable[[Iterable[pa.RecordBatch]], Iter
         cuts = np.flatnonzero(np.diff(buckets[order])) + 1
         sums = [(int(buckets[part[0]]), *merged(keys[part], counts[part])) for part in np.split(order, cuts)]
         yield pa.RecordBatch.from_arrays([
-            pa.array([b for b, _, _ in sums], pa.int32()), pa.array([k.tobytes() for _, k, _ in sums], pa.binary()),
-            pa.array([c.astype("<u4").tobytes() for _, _, c in sums], pa.binary())], ["bucket", "keys", "counts"])
+            pa.array([b for b, _, _ in sums], pa.int32()), pa.array([
+                packed(np.diff(k, prepend=np.uint64(0))) for _, k, _ in sums], pa.binary()),
+            pa.array([packed(c) for _, _, c in sums], pa.binary())], ["bucket", "keys", "counts"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, keys, counts = None, [], []
@@ -143,12 +176,13 @@ def count_keys(rows: DataFrame, keyed: Callable[[Iterable[pa.RecordBatch]], Iter
                 if own != bucket:
                     yield from finished()
                     bucket, keys, counts = own, [], []
-                keys.append(np.frombuffer(k.as_buffer(), "<u8"))
-                counts.append(np.frombuffer(c.as_buffer(), "<u4"))
+                keys.append(np.cumsum(unpacked(k.as_buffer()), dtype=np.uint64))
+                counts.append(unpacked(c.as_buffer()))
         yield from finished()
 
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = rows.mapInArrow(collect, "bucket int, keys binary, counts binary").repartition(
-        parts, "bucket").sortWithinPartitions("bucket").mapInArrow(
-        write, "bucket int, path string, rows long, kind string, notes array<long>").collect()
+    with brief_shuffles(rows.sparkSession):
+        found = rows.mapInArrow(collect, "bucket int, keys binary, counts binary").repartition(
+            parts, "bucket").sortWithinPartitions("bucket").mapInArrow(
+            write, "bucket int, path string, rows long, kind string, notes array<long>").collect()
     return SortedCounts({r.bucket: (r.path, r.rows, r.kind) for r in found}, {r.bucket: r.notes for r in found})

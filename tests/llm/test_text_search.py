@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -23,10 +24,10 @@ def test_language_model_equals_direct_counts(spark):
     words = {r.doc_id: [*(r.text or "").encode().lower().split(), 1] for r in frame.collect()}
     counts = Counter(w for i in range(150) for w in words[i])
     pairs = Counter(p for i in range(150) for p in zip([0, *words[i]], words[i]))
-    follow, before = defaultdict(list), Counter()
-    for (a, b), n in pairs.items():
-        follow[a].append(min(n, 3))
-        before[b] += 1
+    triples = Counter(t for i in range(150) for t in zip([0, *words[i]], words[i], words[i][1:]))
+    ways = Counter((b, c) for _, b, c in triples) | Counter({p: n for p, n in pairs.items() if p[0] == 0})
+    assert set(ways) == set(pairs)
+    before = Counter(b for _, b in pairs)
 
     def discounts(values):
         n = [sum(v == k for v in values) for k in (1, 2, 3, 4)]
@@ -36,22 +37,36 @@ def test_language_model_equals_direct_counts(spark):
         return [0, *np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]],
                             0.01, [0.99, 1.99, 2.99])]
 
-    d, e = discounts(pairs.values()), discounts(before.values())
-    total = counts | {0: 150}
-
-    def chance(a, b):
-        alone = (before[b] - e[min(before[b], 3)] + sum(e[min(n, 3)] for n in before.values()) / (len(counts) + 1)) / len(pairs)
-        if not total.get(a):
-            return alone
-        return (pairs[a, b] - d[min(pairs[a, b], 3)] + sum(d[n] for n in follow[a]) * alone) / total[a]
-
-    for a in (0, b"a", b"new"):
-        assert sum(chance(a, b) for b in counts) + chance(a, b"unseen") == pytest.approx(1)
+    def mixed(table, context, word, lower):
+        """The discounted share of ``word`` after ``context``, with what the discounts free passed on to ``lower``."""
+        d = discounts(table.values())
+        after = {k[-1]: n for k, n in table.items() if k[:-1] == context}
+        if not after:
+            return lower
+        own = after.get(word, 0)
+        return (own - d[min(own, 3)] + sum(d[min(n, 3)] for n in after.values()) * lower) / sum(after.values())
+
+    @cache
+    def chance(a, b, c):
+        e = discounts(before.values())
+        alone = (before[c] - e[min(before[c], 3)] + sum(e[min(n, 3)] for n in before.values()) / (len(counts) + 1)) / len(pairs)
+        return mixed(triples, (a, b), c, mixed(ways, (b,), c, alone))
+
+    for a, b in ((None, 0), (0, b"a"), (b"a", b"b"), (b"b", b"new"), (b"new", b"a")):
+        assert sum(chance(a, b, c) for c in counts) + chance(a, b, b"unseen") == pytest.approx(1)
     assert len(rows) == 202
     for r in rows:
         own = words[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), sum(counts.values()))
-        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip([0, *own], own)))
+        assert r.score == pytest.approx(sum(
+            math.log10(chance(*t)) for t in zip([None, 0, *own], [0, *own], own)))
+
+
+def test_language_model_spreads_frequent_pairs(spark):
+    texts = spark.createDataFrame([(i, f"a b w{i % 40} a b c") for i in range(300)], "doc_id long, text string")
+    together, spread = ([r.score for r in language_model.text_scores(texts, language_model.train_model(
+        texts, 3, limit)).orderBy("doc_id").collect()] for limit in (1000, 5))
+    assert spread == pytest.approx(together)
 
 
 def test_neighbours(spark):
