@@ -93,8 +93,8 @@ def marked_chains(text: str) -> list[list[tuple[int, int]]]:
 
 
 def word_shape(word: str) -> str:
-    shape = re.sub("[0-9]", "0", re.sub(r"[^\W\d_]", "a", word[:40]))
-    return re.sub(r"a+", "a", shape)
+    """The whole word with each run of letters as one ``a`` and each digit as ``0``."""
+    return re.sub("[0-9]", "0", re.sub(r"[^\W\d_]+", "a", word))
 
 
 def chain_features(text: str, chain: list[tuple[int, int]]) -> list[list[int]]:

@@ -108,6 +108,11 @@ def test_personal_data(spark):
     assert rows[5].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_long_addresses_have_the_shape_of_short_ones():
+    # Addresses made up for the test.
+    assert personal_data.word_shape("x" * 60 + "@exämple.com") == personal_data.word_shape("x@exämple.com") == "a@a.a"
+
+
 def test_viterbi_finds_the_best_path():
     random = np.random.default_rng(3)
     size = len(personal_data.KINDS) + 1
