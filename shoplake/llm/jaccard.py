@@ -3,8 +3,8 @@
 Each shingle flips one bit of a sketch, so two sketches differ in at most as many bits as
 their sets differ in shingles. How many that may be follows from the size of the sets. Sets
 of a size band get sketches of two segments more than that, so two linked sets agree in at
-least two segments and meet where they do. Pairs that meet are compared by their sketches,
-then by their sets.
+least two segments and meet where they do. Pairs that meet are compared by a short sketch of
+each set, then by the sets.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ SHINGLE_WORDS = 3
 PERCENT = 90
 #: A band's sizes span this many steps of the largest ratio that linked sets can have.
 BAND_STEPS = 3
+#: Segments of the short sketch that all sets have alike.
+BRIEF = 16
 #: Rounds in which each meeting place compares its members with one of them only.
 STAR_ROUNDS = 3
 
@@ -45,6 +47,11 @@ def segments(band: int, percent: int) -> int:
     return 2 * largest * (100 - percent) // (100 + percent) + 2
 
 
+def light_bits(percent: int) -> int:
+    """Segments with at most this many bits agree too often by chance to meet at one alone: a quarter of the usual number."""
+    return (100 + percent) // (8 * max(1, 100 - percent))
+
+
 def sketch(shingles: np.ndarray, size: int) -> np.ndarray:
     """``size`` segments of 64 bits; each bit is the parity of the shingles that fall on it."""
     at = (shingles % np.uint64(size * 64)).astype(np.int64)
@@ -75,7 +82,7 @@ def _set_number(shingles: np.ndarray) -> int:
 
 
 def described(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (a 64-bit number of the set; null if empty), and the set's band and sketches.
+    """doc_id, n_shingles, node (a 64-bit number of the set; null if empty), and the set's short sketch, band and sketches.
 
     ``upper`` is the sketch for the next band, which sets large enough to have links there need.
     """
@@ -92,44 +99,42 @@ def described(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 lists = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array(sizes), pa.array([_set_number(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array(bands.astype(np.int32)),
+                    pa.array([sketch(s, BRIEF) for s in sets], lists), pa.array(bands.astype(np.int32)),
                     pa.array([sketch(s, segments(b, percent)) if len(s) else None for s, b in zip(sets, bands)], lists),
                     pa.array([sketch(s, segments(b + 1, percent)) if len(s) and r else None
                               for s, b, r in zip(sets, bands, reach)], lists),
-                ], ["doc_id", "n_shingles", "node", "band", "sketch", "upper"])
+                ], ["doc_id", "n_shingles", "node", "brief", "band", "sketch", "upper"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, band int, sketch array<long>, upper array<long>")
+    return rows.mapInArrow(describe, f"doc_id {kind}, n_shingles long, node long, brief array<long>, band int, "
+                           "sketch array<long>, upper array<long>")
 
 
-def meeting_places(sets: DataFrame) -> DataFrame:
+def meeting_places(sets: DataFrame, percent: int) -> DataFrame:
     """place and node: where each set meets those that agree with it in a segment.
 
-    A segment without a bit is too common to meet at. Linked sets agree in two segments, so
-    if all those are bare, the two meet at a pair of bare segments.
+    Linked sets agree in two segments. If all those are light, the two meet at a pair of
+    light segments.
     """
     def places(band: Column, bits: Column) -> Column:
         numbered = F.transform(bits, lambda s, i: F.struct(i.alias("i"), s.alias("s")))
-        filled = F.transform(F.filter(numbered, lambda x: x["s"] != 0), lambda x: F.xxhash64(band, x["i"], x["s"]))
-        bare = F.filter(numbered, lambda x: x["s"] == 0)["i"]
-        pairs = F.flatten(F.transform(bare, lambda i: F.transform(
-            F.filter(bare, lambda j: j > i), lambda j: F.xxhash64(band, i, j, F.lit("bare")))))
-        return F.when(F.size(bare) > 1, F.concat(filled, pairs)).otherwise(filled)
+        is_light = lambda x: F.bit_count(x["s"]) <= light_bits(percent)
+        alone = F.transform(F.filter(numbered, lambda x: ~is_light(x)), lambda x: F.xxhash64(band, x["i"], x["s"]))
+        light = F.filter(numbered, is_light)
+        pairs = F.flatten(F.transform(light, lambda x: F.transform(
+            F.filter(light, lambda y: y["i"] > x["i"]), lambda y: F.xxhash64(band, x["i"], x["s"], y["i"], y["s"]))))
+        return F.concat(alone, pairs)
 
     own = sets.select("node", F.explode(places(F.col("band"), F.col("sketch"))).alias("place"))
     return own.union(sets.where("upper IS NOT NULL").select("node", F.explode(places(F.col("band") + 1, F.col("upper")))))
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether two sets' sizes and sketches leave room for a link; columns of both carry the given prefixes."""
-    col = lambda side, name: F.col(f"{side}.{name}")
-    gap = col(x, "band") - col(y, "band")
-    one = F.when(gap == -1, col(x, "upper")).otherwise(col(x, "sketch"))
-    other = F.when(gap == 1, col(y, "upper")).otherwise(col(y, "sketch"))
-    apart = F.aggregate(F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    a, b = col(x, "n_shingles"), col(y, "n_shingles")
-    return (F.abs(gap) <= 1) & (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (
-        apart * (100 + percent) <= (a + b) * (100 - percent))
+    """Whether the sizes and short sketches of two sets (structs or aliases of these names) leave room for a link."""
+    a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    apart = F.aggregate(F.zip_with(f"{x}.brief", f"{y}.brief", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+                        F.lit(0), lambda p, q: p + q)
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (apart * (100 + percent) <= (a + b) * (100 - percent))
 
 
 def joined_sets(documents: DataFrame, marked: DataFrame, words: int, percent: int) -> DataFrame:
@@ -140,11 +145,12 @@ def joined_sets(documents: DataFrame, marked: DataFrame, words: int, percent: in
     that are not joined yet are compared, so no link between separate groups is lost.
     """
     sets = stored(marked.where("node IS NOT NULL").drop("doc_id").dropDuplicates(["node"]), "shingle-sets")
-    places = meeting_places(sets)
+    places, short = meeting_places(sets, percent), sets.select("node", "n_shingles", "brief")
     shared = stored(places.groupBy("place").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n")).where(
         "a < b"), "shared-places")
-    crowded = stored(places.join(shared.where("n > 2").select("place"), "place"), "crowded-places")
-    pairs = _near(shared.where("n = 2").select("a", "b").distinct(), sets, percent)
+    crowded = stored(places.join(shared.where("n > 2").select("place"), "place").join(short, "node"), "crowded-places")
+    pairs = stored(shared.where("n = 2").select("a", "b").distinct().join(short.alias("x"), F.col("a") == F.col("x.node")).join(
+        short.alias("y"), F.col("b") == F.col("y.node")).where(_may_link("x", "y", percent)).select("a", "b"), "near-sets")
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node")).distinct(),
                       "involved-sets")
     full = stored(_full_sets(documents, marked, involved, words), "full-sets")
@@ -154,10 +160,10 @@ def joined_sets(documents: DataFrame, marked: DataFrame, words: int, percent: in
         open_ = stored(_open_places(crowded, groups), "open-places")
         if open_.isEmpty():
             break
-        near = _starred(open_, turn, sets, percent)
+        near = _starred(open_, turn, percent)
         turn, last = turn + 1, turn == STAR_ROUNDS or near.isEmpty()
         if last:
-            near = _crossed(open_, sets, percent)
+            near = _crossed(open_, percent)
         groups = _regrouped(groups, _verified(near, full, percent))
     return groups
 
@@ -170,27 +176,22 @@ def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
                               "left").select("node", F.coalesce("new", "component").alias("component")), "groups")
 
 
-def _starred(open_: DataFrame, turn: int, sets: DataFrame, percent: int) -> DataFrame:
+def _starred(open_: DataFrame, turn: int, percent: int) -> DataFrame:
     """Near pairs of each place's members with one of them, which another turn chooses anew."""
-    order = F.xxhash64("node", F.lit(turn))
-    centres = open_.groupBy("place").agg(F.max_by(F.struct("node", "component"), order).alias("centre"))
-    return _near(open_.join(centres, "place").where("component <> centre.component").select(
-        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct(), sets, percent)
+    member = F.struct("node", "component", "n_shingles", "brief")
+    centres = open_.groupBy("place").agg(F.max_by(member, F.xxhash64("node", F.lit(turn))).alias("centre"))
+    return stored(open_.withColumn("own", member).join(centres, "place").where(
+        (F.col("component") != F.col("centre.component")) & _may_link("own", "centre", percent)).select(
+        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct(), "near-sets")
 
 
-def _crossed(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _crossed(open_: DataFrame, percent: int) -> DataFrame:
     """Near pairs of all members of a place that belong to different groups."""
-    members = stored(open_.join(sets, "node"), "open-places")
-    return stored(members.alias("x").join(members.alias("y"), (F.col("x.place") == F.col("y.place")) & (
+    return stored(open_.alias("x").join(open_.alias("y"), (F.col("x.place") == F.col("y.place")) & (
         F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent)).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "near-sets")
 
 
-def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    return stored(pairs.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(
-        sets.alias("y"), F.col("b") == F.col("y.node")).where(_may_link("x", "y", percent)).select("a", "b"), "near-sets")
-
-
 def _full_sets(documents: DataFrame, marked: DataFrame, involved: DataFrame, words: int) -> DataFrame:
     """node and shingles (64-bit hashes) of the involved sets, taken from one document of each."""
     ids = stored(marked.join(involved, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("id")).select(
@@ -216,7 +217,7 @@ def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_places(crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """place, node and component of the members of places that hold sets of several groups."""
+    """The members of places that hold sets of several groups, each with its component."""
     members = crowded.join(groups, "node")
     several = members.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return members.join(several.select("place"), "place")
