@@ -130,7 +130,7 @@ def meeting_places(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Whether the sizes and short sketches of two sets (structs or aliases of these names) leave room for a link."""
+    """Whether the sizes and short sketches of two sets (aliases of these names) leave room for a link."""
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     apart = F.aggregate(F.zip_with(f"{x}.brief", f"{y}.brief", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
                         F.lit(0), lambda p, q: p + q)
@@ -148,9 +148,8 @@ def joined_sets(documents: DataFrame, marked: DataFrame, words: int, percent: in
     places, short = meeting_places(sets, percent), sets.select("node", "n_shingles", "brief")
     shared = stored(places.groupBy("place").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("n")).where(
         "a < b"), "shared-places")
-    crowded = stored(places.join(shared.where("n > 2").select("place"), "place").join(short, "node"), "crowded-places")
-    pairs = stored(shared.where("n = 2").select("a", "b").distinct().join(short.alias("x"), F.col("a") == F.col("x.node")).join(
-        short.alias("y"), F.col("b") == F.col("y.node")).where(_may_link("x", "y", percent)).select("a", "b"), "near-sets")
+    crowded = stored(places.join(shared.where("n > 2").select("place"), "place"), "crowded-places")
+    pairs = _near(shared.where("n = 2").select("a", "b").distinct(), short, percent)
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node")).distinct(),
                       "involved-sets")
     full = stored(_full_sets(documents, marked, involved, words), "full-sets")
@@ -160,10 +159,10 @@ def joined_sets(documents: DataFrame, marked: DataFrame, words: int, percent: in
         open_ = stored(_open_places(crowded, groups), "open-places")
         if open_.isEmpty():
             break
-        near = _starred(open_, turn, percent)
+        near = _near(_starred(open_, turn), short, percent)
         turn, last = turn + 1, turn == STAR_ROUNDS or near.isEmpty()
         if last:
-            near = _crossed(open_, percent)
+            near = _crossed(open_, short, percent)
         groups = _regrouped(groups, _verified(near, full, percent))
     return groups
 
@@ -176,18 +175,27 @@ def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
                               "left").select("node", F.coalesce("new", "component").alias("component")), "groups")
 
 
-def _starred(open_: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Near pairs of each place's members with one of them, which another turn chooses anew."""
-    member = F.struct("node", "component", "n_shingles", "brief")
-    centres = open_.groupBy("place").agg(F.max_by(member, F.xxhash64("node", F.lit(turn))).alias("centre"))
-    return stored(open_.withColumn("own", member).join(centres, "place").where(
-        (F.col("component") != F.col("centre.component")) & _may_link("own", "centre", percent)).select(
-        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct(), "near-sets")
+def _starred(open_: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each place's members with one of them, which another turn chooses anew."""
+    centres = open_.groupBy("place").agg(F.max_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("centre"))
+    return open_.join(centres, "place").where("component <> centre.component").select(
+        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+
+
+def _near(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and short sketches leave room for a link."""
+    return stored(pairs.join(short.alias("x"), F.col("a") == F.col("x.node")).join(
+        short.alias("y"), F.col("b") == F.col("y.node")).where(_may_link("x", "y", percent)).select("a", "b"), "near-sets")
+
 
+def _crossed(open_: DataFrame, short: DataFrame, percent: int) -> DataFrame:
+    """Near pairs of all members of a place that belong to different groups.
 
-def _crossed(open_: DataFrame, percent: int) -> DataFrame:
-    """Near pairs of all members of a place that belong to different groups."""
-    return stored(open_.alias("x").join(open_.alias("y"), (F.col("x.place") == F.col("y.place")) & (
+    A set's sketch recurs at each of its places and compresses well, so files say little
+    about the size in memory: the join must not be planned as a broadcast.
+    """
+    members = open_.join(short, "node")
+    return stored(members.alias("x").join(members.alias("y").hint("merge"), (F.col("x.place") == F.col("y.place")) & (
         F.col("x.component") < F.col("y.component")) & _may_link("x", "y", percent)).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "near-sets")
 
