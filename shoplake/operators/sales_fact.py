@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import items as it
 from .integrity import ORDER_KEY
+from .profiling import canonical_tenant
 from .versions import product_lines
 
 #: Parts into which the lines of one product are split for the catalog lookup.
@@ -61,3 +62,34 @@ SELECT l.tenant_id, l.order_id, l.product_id, h.user_id, h.status,
 FROM lines l JOIN heads h ON l.tenant_id IS NOT DISTINCT FROM h.tenant_id AND l.order_id = h.order_id
 LEFT JOIN catalog c ON l.product_id = c.product_id
 """
+
+
+def sales_cube(fact: DataFrame) -> DataFrame:
+    """Distinct orders and buyers, units and revenue of the sales fact for every combination of tenant, brand and month.
+
+    One row per subset of the three (``level``) and combination of values; members outside
+    the level are null. Tenants are taken without surrounding white space, in lower case.
+    Distinct counts are reduced per key before the shuffle, so the grand total has no hot task.
+    """
+    members = ["tenant", "brand", "month"]
+    rows = fact.select(canonical_tenant("tenant_id").alias("tenant"), "brand", F.trunc("day", "month").alias("month"),
+                       F.struct(*ORDER_KEY).alias("order"), "user_id", "units", "revenue")
+    inside = [F.when(F.grouping(m) == 0, F.lit(m)) for m in members]
+    level = F.concat_ws("+", *inside)
+    return rows.cube(*members).agg(
+        F.when(level == "", "all").otherwise(level).alias("level"), F.count_distinct("order").alias("orders"),
+        F.count_distinct("user_id").alias("buyers"), F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue")).select(
+        "level", *members, "orders", "buyers", "units", "revenue")
+
+
+SALES_CUBE_SQL = f"""
+WITH fact AS ({SALES_FACT_SQL}),
+named AS (SELECT lower(trim(tenant_id)) AS tenant, brand, date_trunc('month', day)::DATE AS month,
+                 * EXCLUDE (brand) FROM fact)
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(tenant) = 0 THEN 'tenant' END, CASE WHEN grouping(brand) = 0 THEN 'brand' END,
+                                 CASE WHEN grouping(month) = 0 THEN 'month' END), ''), 'all') AS level,
+       tenant, brand, month, count(DISTINCT (tenant_id, order_id)) AS orders, count(DISTINCT user_id) AS buyers,
+       sum(units)::BIGINT AS units, sum(revenue)::DECIMAL(38,2) AS revenue
+FROM named GROUP BY CUBE (tenant, brand, month) HAVING count(*) > 0
+"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import items as it
+from ..functions.timestamps import day_first_millis, epoch_millis, epoch_text_millis, first_time
 from .integrity import ORDER_KEY
 from .reports import LOW_STOCK_THRESHOLD
 from .versions import product_lines
@@ -88,3 +91,18 @@ r AS (SELECT product_id, created_at, arg_max(stock_available, reading_no) AS sto
 SELECT l.tenant_id, l.order_id, l.product_id, l.ordered_at, l.units, r.stock, r.created_at AS read_at
 FROM lines l ASOF JOIN r ON l.product_id = r.product_id AND l.ordered_at >= r.created_at WHERE l.units > r.stock
 """
+
+
+#: How stock systems write the time of a reading, in the order in which they are tried.
+UPDATE_FORMATS = {"iso": epoch_millis, "day_first": day_first_millis, "epoch_ms": epoch_text_millis}
+
+
+def update_times(inventory: DataFrame, formats: dict[str, Callable[[Column], Column]] = UPDATE_FORMATS) -> DataFrame:
+    """Every stock row with its last_update text as epoch milliseconds and the name of the format that read it."""
+    read = inventory.select("product_id", "tenant_id", "last_update", first_time(F.col("last_update"), formats).alias("read"))
+    return read.select("product_id", "tenant_id", "last_update", F.col("read.time").alias("updated_at"), "read.format")
+
+
+def format_counts(times: DataFrame) -> DataFrame:
+    """How many rows each format read; format is null for those that none did."""
+    return times.groupBy("format").agg(F.count("*").alias("rows"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (baskets, buyers, history, integrity, lake_warehouse, models, profiling, sales, sales_fact,
+from ..operators import (baskets, buyers, history, integrity, lake_warehouse, models, order_feed, profiling, sales, sales_fact,
                          stock, tenants)
 from ..schemas import KV_EXPORTS, LAKE_TABLES
 from ..session import fresh_work_dir
@@ -234,3 +234,24 @@ def run_publish_lake_catalog(spark: SparkSession, root: str) -> DataFrame:
     other = spark.newSession()
     rows = [(name, kind, other.table(f"{DATABASE}.{name}").count()) for name, kind in published]
     return spark.createDataFrame(rows, "object_name string, kind string, rows bigint")
+
+
+def run_order_changes_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """What each landing run added to or changed in the orders."""
+    return order_feed.order_changes(spark.read.parquet(table_path(root, "order_versions")))
+
+
+def run_unexplained_stock_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stock changes between readings that the orders in between do not explain."""
+    return order_feed.unexplained_stock_changes(spark.read.parquet(table_path(root, "stock_readings")),
+                                                read_lake(spark, root, "shop_orders"))
+
+
+def run_sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales for every combination of tenant, brand and month, with subtotals."""
+    return sales_fact.sales_cube(sales_fact.sales_fact(read_lake(spark, root, "shop_orders"), read_lake(spark, root, "products")))
+
+
+def run_inventory_update_times(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock row with the time that its last_update text states."""
+    return stock.update_times(read_lake(spark, root, "inventory"))

@@ -6,7 +6,7 @@ outlive the application; with Spark's built-in catalog they last as long as the
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DATABASE = "catalogo"
 
@@ -47,6 +47,12 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     spark.sql(f"CREATE TABLE {name} {declared} USING {fmt} LOCATION '{location}'")
 
 
+def publish_view(spark: SparkSession, view: str, database: str = DATABASE) -> DataFrame:
+    """Create or replace one report view over the database's lake tables; returns what it shows."""
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {REPORT_VIEWS[view].format(db=database)}")
+    return spark.table(f"{database}.{view}")
+
+
 def publish_catalog(spark: SparkSession, folders: dict[str, str], database: str = DATABASE,
                     fmt: str = "parquet", columns: dict[str, str] | None = None) -> list[tuple[str, str]]:
     """Register the lake folders as tables and create or replace the report views over them.
@@ -56,6 +62,6 @@ def publish_catalog(spark: SparkSession, folders: dict[str, str], database: str
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, path in folders.items():
         register_table(spark, f"{database}.{table}", path, fmt, (columns or {}).get(table))
-    for view, query in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query.format(db=database)}")
+    for view in REPORT_VIEWS:
+        publish_view(spark, view, database)
     return [(t, "table") for t in folders] + [(v, "view") for v in REPORT_VIEWS]
