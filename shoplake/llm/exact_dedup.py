@@ -38,9 +38,23 @@ def exact_groups(documents: DataFrame, keep_largest: bool = False,
 
 
 def drop_exact_copies(documents: DataFrame, keep_largest: bool = False) -> DataFrame:
-    """The documents without those that :func:`exact_groups` does not keep; all columns stay."""
-    copies = exact_groups(documents, keep_largest).where(~F.col("kept")).select("doc_id")
-    return documents.join(stored(copies, "exact-copies"), "doc_id", "left_anti").select(documents.columns)
+    """The documents without those that :func:`exact_groups` does not keep; all columns stay.
+
+    Rows are told apart by doc_id and text together, so a doc_id that recurs with another
+    text loses only its copies. Of several kept rows with the same doc_id and text, one stays.
+    """
+    groups = exact_groups(documents, keep_largest)
+    copies = stored(groups.where(~F.col("kept")).select("doc_id", "text_sha256").distinct(), "exact-copies")
+    repeated = stored(groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count"),
+                      "repeated-rows")
+    digest = F.sha2(ascii_lower(F.col("d.text")), 256)
+    same = lambda other: F.col("d.doc_id").eqNullSafe(F.col(f"{other}.doc_id")) & (digest == F.col(f"{other}.text_sha256"))
+    left = documents.alias("d").join(copies.alias("c"), same("c"), "left_anti")
+    if repeated.isEmpty():
+        return left.select("d.*")
+    once = left.join(repeated.alias("r"), same("r"), "left_semi").withColumn("__digest", digest).dropDuplicates(
+        ["doc_id", "__digest"]).drop("__digest")
+    return left.join(repeated.alias("r"), same("r"), "left_anti").select("d.*").unionByName(once)
 
 
 def run_exact_dedup(spark: SparkSession, root: str) -> DataFrame:

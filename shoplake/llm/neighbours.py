@@ -112,6 +112,12 @@ def is_searchable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def direction(vector: Column) -> Column:
+    """The vector at length one, to twelve decimals: more than that is left to rounding when cosines are compared."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    return F.transform(vector, lambda x: F.round(x.cast("double") / length, 12) + F.lit(0.0))
+
+
 def _matrix(buffers: pa.Array, kind: type, width: int) -> np.ndarray:
     return np.frombuffer(buffers.as_buffer(), kind).reshape(-1, width)
 
@@ -119,12 +125,15 @@ def _matrix(buffers: pa.Array, kind: type, width: int) -> np.ndarray:
 def build_index(vectors: DataFrame, copies: int = NEIGHBOURS + 1, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The graphs of all shards, one row each: width (of its vectors), shard, vectors, edges and ids.
 
-    ``vectors`` has vec_id and vector. Equal vectors are one point, which keeps its
-    ``copies`` smallest ids: no result shorter than that can need another.
+    ``vectors`` has vec_id and vector. Vectors of one direction are one point, which keeps
+    its ``copies`` smallest ids: all tie for any query, so no result shorter than that can
+    need another.
     """
-    same = Window.partitionBy("vector").orderBy("vec_id")
-    points = stored(vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= copies).groupBy(
-        "vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
+    same = Window.partitionBy("direction").orderBy("vec_id")
+    points = stored(vectors.withColumn("direction", direction(F.col("vector"))).withColumn(
+        "copy", F.row_number().over(same)).where(F.col("copy") <= copies).groupBy("direction").agg(
+        F.min_by("vector", "vec_id").alias("vector"), F.array_sort(F.collect_list("vec_id")).alias("ids")).drop(
+        "direction"), "distinct-vectors")
     shards = -(-points.count() // shard_rows) or 1
 
     def build(table: pa.Table) -> pa.Table:

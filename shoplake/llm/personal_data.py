@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -28,7 +29,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-MARKED = re.compile(r"\S*[0-9@]\S*")
+#: A word with a digit or @. It can begin only where a word does, so a long word is read once.
+MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+WORDS = re.compile(r"\S+")
 WORDS_AROUND = 2
 FEATURES = 1 << 12
 TRAINING_ROWS = 2000
@@ -69,26 +72,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 def marked_chains(text: str) -> list[list[tuple[int, int]]]:
     """Words with a digit or @, each with its neighbours, as chains of (start, end); those that touch are one chain."""
-    chains: list[list[tuple[int, int]]] = []
-    for mark in MARKED.finditer(text):
-        before, at = [], mark.start()
-        for _ in range(WORDS_AROUND):
-            stop = len(text[max(0, at - 80):at].rstrip()) + max(0, at - 80)
-            start = stop - len(re.search(r"\S*\Z", text[max(0, stop - 80):stop])[0])
-            if start == stop:
-                break
-            before.insert(0, (start, stop))
-            at = start
-        after = [m.span() for m in re.finditer(r"\S+", text[mark.end():mark.end() + 80])][:WORDS_AROUND]
-        own = [*before, mark.span(), *((mark.end() + a, mark.end() + b) for a, b in after)]
-        if chains and own[0][0] < chains[-1][-1][1]:
-            last = chains[-1]
-            while last and last[-1][1] > mark.start():
-                last.pop()
-            own = [w for w in own if not last or w[0] >= last[-1][1]]
-            last.extend(own)
-        else:
-            chains.append(own)
+    marks = [m.start() for m in MARKED.finditer(text)]
+    if not marks:
+        return []
+    words = [m.span() for m in WORDS.finditer(text)]
+    starts, chains, end = [start for start, _ in words], [], 0
+    for mark in marks:
+        place = bisect_left(starts, mark)
+        begin = max(0, place - WORDS_AROUND)
+        if not chains or begin >= end:
+            chains.append([])
+            end = begin
+        stop = min(len(words), place + WORDS_AROUND + 1)
+        chains[-1] += words[end:stop]
+        end = stop
     return chains
 
 
@@ -220,11 +217,43 @@ def _is_written_as(kind: int, text: str) -> bool:
                               r"[+(]?[0-9]+(?:[\s()./-]+[0-9]+)+")[kind], text))
 
 
+def other_form(kind: int, text: str, turn: int) -> str:
+    """Personal data written in one of the ways that no pattern covers."""
+    digits = re.sub("[^0-9]", "", text)
+    groups = [digits[i:i + 4] for i in range(0, len(digits), 4)]
+    if KINDS[kind] == "email":
+        return re.sub("[aeiou](?=[^@]*$)", "é", text, count=1)
+    if KINDS[kind] == "ip":
+        return text.replace(".", (" . ", ":", ",")[turn % 3])
+    if KINDS[kind] == "card":
+        return (".", "/", " - ", "_")[turn % 4].join(groups)
+    return (f"00{digits[:1]} {digits[1:4]} {digits[4:7]} {digits[7:]}", f"({digits[:3]}) {digits[3:6]}-{digits[6:]}",
+            f"{digits[:3]}/{digits[3:6]}.{digits[6:]}")[turn % 3]
+
+
+def rewritten(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]]:
+    """The text with the finds written in other forms, and where these stand."""
+    parts, moved, at, length = [], [], 0, 0
+    for start, kind, end in spans:
+        if start < at:
+            continue
+        new = other_form(kind, text[start:end], turn)
+        parts += [text[at:start], new]
+        length += start - at
+        moved.append((length, kind, length + len(new)))
+        length, at = length + len(new), end
+    return "".join([*parts, text[at:]]), moved
+
+
 def labelled_chains(texts: list[str]) -> tuple[list[list[list[int]]], list[list[int]]]:
-    """Features and labels (0: none) of the words around digits, as the patterns label them."""
+    """Features and labels (0: none) of the words around digits.
+
+    Each text counts as it is, with what the patterns find, and once more with those finds
+    written in forms that the patterns miss: from these the random field learns what it adds.
+    """
     features, labels = [], []
-    for text in texts:
-        spans = pattern_spans(text)
+    known = [(text, pattern_spans(text)) for text in texts]
+    for text, spans in known + [rewritten(text, spans, crc32(text.encode("utf-8", "replace"))) for text, spans in known if spans]:
         for chain in marked_chains(text):
             features.append(chain_features(text, chain))
             labels.append([next((k + 1 for a, k, b in spans if a < end and start < b), 0) for start, end in chain])

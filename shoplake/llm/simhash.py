@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from .common import stored
+from .common import plain_text, stored
 from .components import connected_components
 
 SHINGLE_WORDS = 4
@@ -155,10 +155,16 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with one left of each near-duplicate group, the smallest doc_id; rows without an id stay."""
-    groups = near_groups(documents, shingle_words, max_bits)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """The documents with one left of each near-duplicate group, the smallest doc_id; rows without an id stay.
+
+    Rows are told apart by doc_id and text together, so a doc_id that recurs with another
+    text loses only the text that is a copy. Rows that repeat both share their fate.
+    """
+    row = F.struct("doc_id", F.md5(plain_text(F.col("text"))).alias("digest"))
+    groups = near_groups(documents.where("doc_id IS NOT NULL").select(row.alias("doc_id"), "text"), shingle_words, max_bits)
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id.*").distinct(), "near-copies")
+    return documents.alias("d").join(copies.alias("c"), (F.col("d.doc_id") == F.col("c.doc_id")) & (
+        F.md5(plain_text(F.col("d.text"))) == F.col("c.digest")), "left_anti").select("d.*")
 
 
 def run_simhash_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from ..session import fresh_work_dir
 from ..sources.tables import table_path
 
 MIN_PAYLOAD = 0
+#: The date of records whose pages were fetched at an unknown time.
+EPOCH = "1970-01-01T00:00:00Z"
 BLANK_LINE = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -32,12 +34,13 @@ def _record_id(page_id: Column) -> Column:
                     F.lit(">"))
 
 
-def page_records(pages: DataFrame, min_payload: int = MIN_PAYLOAD) -> DataFrame:
+def page_records(pages: DataFrame, min_payload: int = MIN_PAYLOAD, date: str = EPOCH) -> DataFrame:
     """One WARC record per page: page_id, header (text up to the blank line), payload (bytes) and its address.
 
     Of records with equal payloads of at least ``min_payload`` bytes, the one with the
     smallest page_id is a response and the others are revisits that refer to it; smaller
-    payloads are always responses. A null html is an empty payload. Pages are compared by
+    payloads are always responses. A null html is an empty payload. ``date`` is the time of
+    the fetch, which pages do not carry. Pages are compared by
     the payload's SHA-256 and length, and copies collapse before the shuffle.
     """
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.encode(F.coalesce(
@@ -51,7 +54,7 @@ def page_records(pages: DataFrame, min_payload: int = MIN_PAYLOAD) -> DataFrame:
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value), F.lit(""))
     header = F.concat(
         F.lit("WARC/1.1"), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID", _record_id(F.col("page_id"))),
+        line("WARC-Record-ID", _record_id(F.col("page_id"))), line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("WARC-Refers-To", F.when(revisit, _record_id(F.col("first_id")))),
@@ -100,16 +103,15 @@ def header_field(header: Column, name: str) -> Column:
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
-    """What an archive of :func:`page_records` holds for every page.
-
-    Length and SHA-1 are taken from each stored payload, once however many records share it,
-    and reach the records through the join that restores them.
-    """
-    payloads = read_payloads(spark, path).select("address", F.octet_length("payload").cast("long").alias(
-        "payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
-    header = F.col("header")
-    return spark.read.parquet(f"{path}/headers").join(payloads, "address").select(
-        header_field(header, "X-Page-ID").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+    """What the restored records of an archive of :func:`page_records` hold for every page."""
+    header, payload = F.col("header"), F.col("payload")
+    # The blank lines after the header and after the payload are not part of it.
+    head = F.octet_length("header") + len(BLANK_LINE)
+    records = read_archive(spark, path).withColumn("payload", F.substring(
+        F.col("record"), head + 1, F.octet_length("record") - head - len(BLANK_LINE)))
+    return records.select(
+        header_field(header, "X-Page-ID").cast("long").alias("page_id"), F.octet_length(payload).cast("long").alias(
+            "payload_bytes"), base32_sha1(payload).alias("payload_digest"),
         header_field(header, "WARC-Type").alias("record_type"),
         header_field(header, "X-Refers-To-Page-ID").cast("long").alias("refers_to"))
 

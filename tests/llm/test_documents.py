@@ -51,6 +51,16 @@ def test_dropping_copies_keeps_columns(spark):
         assert drop(frame.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    long = " ".join(f"w{i}" for i in range(300))
+    texts = [(1, "a"), (2, "a"), (1, "unique"), (3, "twice"), (3, "twice"), (4, long), (5, long + " x"), (5, "own words here")]
+    frame = spark.createDataFrame([(i, t, "s", "x", "y") for i, t in texts], SCHEMA)
+    left = lambda df: sorted((r.doc_id, r.text[:6]) for r in df.collect())
+    assert left(exact_dedup.drop_exact_copies(frame, keep_largest=True)) == [
+        (1, "unique"), (2, "a"), (3, "twice"), (4, "w0 w1 "), (5, "own wo"), (5, "w0 w1 ")]
+    assert left(simhash.drop_near_copies(frame.where("doc_id > 3"))) == [(4, "w0 w1 "), (5, "own wo")]
+
+
 def slow_fingerprint(text, size):
     words = re.findall(WORD.encode(), (text or "").translate(ASCII).encode())
     shingles = [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []

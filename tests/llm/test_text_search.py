@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import time
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -108,6 +109,42 @@ def test_personal_data(spark):
     assert rows[5].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_vectors_of_one_direction_tie(spark):
+    rows = [(i, [float(k * (1 + i % 37)) for k in (1, 2, 3)]) for i in range(400)] + [(999, [3.0, -1.0, 0.5])]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<float>")
+    found = neighbours.nearest(neighbours.build_index(frame), frame.where("vec_id IN (100, 0)")).orderBy("query_id", "rank")
+    assert [r.vec_id for r in found.collect()] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
+def test_long_words_take_no_longer_than_short_ones():
+    texts = ["x" * 1_000_000, "a1 " + "y" * 1_000_000 + " b2"]
+    began = time.perf_counter()
+    assert [len(c) for t in texts for c in personal_data.marked_chains(t)] == [3]
+    assert time.perf_counter() - began < 5
+
+
+def test_random_field_finds_what_patterns_miss():
+    """Trained on some made-up numbers, it finds others in forms that no pattern covers, and leaves other numbers alone."""
+    random = np.random.default_rng(4)
+
+    def card():
+        digits = "4" + "".join(map(str, random.integers(0, 10, 14)))
+        return next(digits + str(d) for d in range(10) if personal_data.passes_luhn(digits + str(d)))
+
+    phone = lambda: f"+{random.integers(1, 9)} {random.integers(200, 999)} {random.integers(200, 999)} {random.integers(1000, 9999)}"
+    plain = lambda: f"on {random.integers(1, 29)}/{random.integers(1, 13)}/2024 we sold {random.integers(1, 9999)} units at 12.50 each"
+    training = [f"paid with {card()} today" if i % 3 == 0 else f"call {phone()} now" if i % 3 == 1 else plain() for i in range(300)]
+    field = personal_data.fit_field(*personal_data.labelled_chains(training))
+    held_out = [personal_data.rewritten(t, personal_data.pattern_spans(t), i) for i, t in enumerate(
+        [f"paid with {card()} today" if i % 2 else f"call {phone()} now" for i in range(200)])]
+    missed = [(text, spans) for text, spans in held_out if not personal_data.pattern_spans(text)]
+    found = [every for _, every in personal_data.find_spans([text for text, _ in missed], field)]
+    assert len(missed) > 100 and np.mean([f == spans for f, (_, spans) in zip(found, missed)]) > 0.9
+    assert not any(every for _, every in personal_data.find_spans([plain() for _ in range(200)], field))
+    blank = personal_data.fit_field([], [])
+    assert not any(every for _, every in personal_data.find_spans([text for text, _ in missed], blank))
+
+
 def test_long_addresses_have_the_shape_of_short_ones():
     # Addresses made up for the test.
     assert personal_data.word_shape("x" * 60 + "@exämple.com") == personal_data.word_shape("x@exämple.com") == "a@a.a"
