@@ -97,23 +97,41 @@ class SortedCounts:
     def arrays(self, bucket: int) -> tuple[np.ndarray, np.ndarray]:
         if bucket not in self._open:
             path, rows, kind = self.parts.get(bucket, ("", 0, "u1"))
-            self._open[bucket] = (map_array(f"{path}.keys", "<u8"), map_array(f"{path}.counts", kind)) if rows else (
+            self._open[bucket] = tuple(np.asarray(map_array(f"{path}.{part}", own)) for part, own in (("keys", "<u8"), ("counts", kind))) if rows else (
                 np.zeros(0, np.uint64), np.zeros(0, np.uint8))
         return self._open[bucket]
 
-    def find(self, keys: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position in its bucket (-1: absent) and count (0: absent) of every key."""
-        places, counts = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
-        order = np.lexsort((keys, buckets))
+    def _searched(self, keys: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """(rows, their keys, the bucket's keys and counts, where each key is or would be) of every bucket asked for."""
+        # Sorted keys find their places in a bucket several times faster; the second sort keeps their order.
+        order = np.argsort(keys)
+        order = order[np.argsort(buckets[order].astype(np.uint16), kind="stable")]
         cuts = np.flatnonzero(np.diff(buckets[order])) + 1
         for rows in np.split(order, cuts) if len(order) else []:
             known, numbers = self.arrays(int(buckets[rows[0]]))
             if len(known):
-                at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
-                hit = known[at] == keys[rows]
-                places[rows[hit]], counts[rows[hit]] = at[hit], numbers[at[hit]]
+                yield rows, keys[rows], known, numbers, np.searchsorted(known, keys[rows])
+
+    def find(self, keys: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position in its bucket (-1: absent) and count (0: absent) of every key."""
+        places, counts = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
+        for rows, own, known, numbers, at in self._searched(keys, buckets):
+            at = np.minimum(at, len(known) - 1)
+            hit = known[at] == own
+            places[rows[hit]], counts[rows[hit]] = at[hit], numbers[at[hit]]
         return places, counts
 
+    def find_series(self, keys: np.ndarray, buckets: np.ndarray, length: int) -> np.ndarray:
+        """Counts of every key and of the ``length`` - 1 numbers that follow it, one row each, by one search."""
+        counts = np.zeros((length, len(keys)), np.int64)
+        for rows, own, known, numbers, at in self._searched(keys, buckets):
+            for step in range(length):
+                place = np.minimum(at, len(known) - 1)
+                hit = known[place] == own + np.uint64(step)
+                counts[step, rows[hit]] = numbers[place[hit]]
+                at = at + hit
+        return counts
+
     def at(self, places: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Key and count at every place of a bucket."""
         keys, counts = np.zeros(len(places), np.uint64), np.zeros(len(places), np.int64)

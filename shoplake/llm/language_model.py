@@ -61,6 +61,8 @@ class Vocabulary:
         sizes = self.words.sizes(1 << self.bits)
         self.starts = np.cumsum(sizes) - sizes
         self.size = int(sizes.sum())
+        if self.size + 1 > int(LOW):
+            raise OverflowError("the model numbers words with 32 bits; this corpus has more distinct words")
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number (``size`` for unknown words) and count of every word; each distinct word is searched once."""
@@ -94,6 +96,10 @@ class Pairs:
     bits: int
     spread_from: int = SPREAD_FROM
 
+    def __post_init__(self) -> None:
+        if self.counts.sizes(1 << self.bits).max(initial=0) >> 31:
+            raise OverflowError("a bucket holds more pairs than 31 bits can number; count with more buckets")
+
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id and count of every pair."""
         buckets = _number_bucket(keys, self.bits)
@@ -154,13 +160,13 @@ class TripleModel:
         _, by_pair, by_word = self.discounts
         size, types = self.vocabulary.size, max(self.pair_types, 1)
         first, word = keys >> HALF, keys & LOW
-        before = self._around_word(word, 3)
+        before = self._around_word(word)[3]
         left = by_word @ self.word_classes / types if self.pair_types else 1.0
         alone = _less(before, by_word) / types + left / (size + 1)
-        followers, total = np.stack([self._around_word(first, role) for role in range(3)]), self._around_word(first, 4)
-        ways = np.where(first == size + 1, seen, self._around_pair(ids, seen, 3))
+        *followers, _, total = self._around_word(first)
+        ways = np.where(first == size + 1, seen, self._around_pair(ids, seen)[3])
         some = np.maximum(total, 1)
-        return _less(ways, by_pair) / some + np.where(total > 0, by_pair @ followers / some, 1.0) * alone
+        return _less(ways, by_pair) / some + np.where(total > 0, by_pair @ np.stack(followers) / some, 1.0) * alone
 
     def log_chances(self, keys: np.ndarray, ids: np.ndarray, seen: np.ndarray, back: np.ndarray,
                     context: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -170,22 +176,26 @@ class TripleModel:
         context, total = context[known], total[known]
         times = self.triples.find(*self.pairs.triples(context, total, keys[back[known]] & LOW))[1]
         distinct, one, again = np.unique(context, return_index=True, return_inverse=True)
-        followers = np.stack([self._around_pair(distinct, total[one], role) for role in range(3)])
+        followers = self._around_pair(distinct, total[one])[:3]
         passed_on = (self.discounts[0] @ followers)[again]
         chances[known] = (_less(times, self.discounts[0]) + passed_on * chances[known]) / total
         return np.log10(chances)
 
-    def _around_word(self, numbers: np.ndarray, role: int) -> np.ndarray:
+    def _around_word(self, numbers: np.ndarray) -> np.ndarray:
+        """What stands around words, one row per role from 0 to 4."""
         distinct, back = np.unique(numbers, return_inverse=True)
-        keys = distinct * np.uint64(8) + np.uint64(role)
-        return self.around_words.find(keys, _number_bucket(distinct, self.vocabulary.bits))[1][back]
+        return self.around_words.find_series(
+            distinct * np.uint64(8), _number_bucket(distinct, self.vocabulary.bits), 5)[:, back]
+
+    def _around_pair(self, ids: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """What stands around pairs, one row per role from 0 to 3.
 
-    def _around_pair(self, ids: np.ndarray, seen: np.ndarray, role: int) -> np.ndarray:
-        """What stands around pairs; one that occurs once has one word before it and one, once, after it."""
-        found = np.where((seen == 1) & (role in (0, 3)), 1, 0)
+        A pair that occurs once has one word before it and one, once, after it.
+        """
+        found = np.where((seen == 1) & np.array([[True], [False], [False], [True]]), 1, 0)
         often = np.flatnonzero(seen > 1)
-        keys = (ids[often] & 0xFFFFFFFF).astype(np.uint64) * np.uint64(4) + np.uint64(role)
-        found[often] = self.around_pairs.find(keys, ids[often] >> 32)[1]
+        keys = (ids[often] & 0xFFFFFFFF).astype(np.uint64) * np.uint64(4)
+        found[:, often] = self.around_pairs.find_series(keys, ids[often] >> 32, 4)
         return found
 
 
