@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (baskets, buyers, history, integrity, lake_warehouse, models, order_feed, profiling, sales, sales_fact,
-                         stock, tenants)
+from ..operators import (baskets, buyers, catalog_search, history, integrity, lake_warehouse, models, order_feed, profiling, sales,
+                         sales_fact, stock, tenants)
 from ..schemas import KV_EXPORTS, LAKE_TABLES
 from ..session import fresh_work_dir
 from ..sources.catalog import DATABASE, publish_catalog
@@ -255,3 +255,8 @@ def run_sales_cube(spark: SparkSession, root: str) -> DataFrame:
 def run_inventory_update_times(spark: SparkSession, root: str) -> DataFrame:
     """Every stock row with the time that its last_update text states."""
     return stock.update_times(read_lake(spark, root, "inventory"))
+
+
+def run_catalog_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The search index over each shop's catalog."""
+    return catalog_search.build_search_index(read_lake(spark, root, "products"), fresh_work_dir(spark, "catalog-search"))
