@@ -8,7 +8,7 @@ of the available input and return the final result as a batch DataFrame.
 State lives in the checkpoint, so a restarted query neither loses nor double counts
 rows. Aggregations without a watermark keep one state row per group (tenant, status,
 hour, product); deduplication and the stream-stream join keep every distinct row or
-key they have seen, because no arrival may be dropped as late.
+key they have seen, because no arrival may be dropped as late. Their state lies in RocksDB.
 """
 
 from __future__ import annotations
@@ -196,7 +196,8 @@ def run_stream_orders_per_hour_watermarked(spark: SparkSession, root: str) -> Da
 def run_stream_dedupe_orders(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "stream-dedupe")
     stream = runner.table_stream(spark, root, "shop_orders", schemas.SHOP_ORDERS)
-    runner.append_to_files(dedupe_stream(stream), f"{work}/out", f"{work}/checkpoint")
+    with runner.state_on_disk(spark):
+        runner.append_to_files(dedupe_stream(stream), f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(schemas.SHOP_ORDERS).parquet(f"{work}/out")
 
 
@@ -204,7 +205,8 @@ def run_stream_invoice_order_join(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "stream-join")
     billing = runner.table_stream(spark, root, "billing", schemas.BILLING)
     orders = runner.table_stream(spark, root, "shop_orders", schemas.SHOP_ORDERS)
-    runner.append_to_files(invoice_order_join_stream(billing, orders), f"{work}/out", f"{work}/checkpoint")
+    with runner.state_on_disk(spark):
+        runner.append_to_files(invoice_order_join_stream(billing, orders), f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(JOINED).parquet(f"{work}/out")
 
 
@@ -254,6 +256,7 @@ def run_stream_land_exports(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "source_table string, rows bigint")
 
 
+BRIDGE = "OrderProductos"
 WAREHOUSE_STREAMS = {
     "Reports": dw.wh_reports, "Billing": dw.wh_billing, "Inventory": dw.wh_inventory,
     "Orders": dw.wh_orders, "OrderProductos": dw.wh_order_products, "Productos": dw.wh_products,
@@ -272,17 +275,35 @@ def warehouse_build_stream(spark: SparkSession, dumps: DataFrame, target_root: s
                            checkpoint_root: str) -> None:
     """Normalise streamed catalog rows into the warehouse tables and rejects.
 
-    One query per table, each appending to its exactly-once Parquet sink; the bridge
-    deduplicates against all pairs seen so far (kept in the checkpoint state).
+    One query feeds every table whose rows depend on one catalog row each: a micro-batch is
+    read once and adds one folder per table. A batch that was stopped is replayed whole, and
+    ``read_streamed_table`` counts it once. The bridge also needs the pairs of all earlier
+    batches, so it has a query of its own, which keeps them in its checkpoint.
     """
-    for name, build in WAREHOUSE_STREAMS.items():
-        runner.append_to_files(build(dumps), f"{target_root}/{name}", f"{checkpoint_root}/{name}")
+    def write_tables(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            for name, build in WAREHOUSE_STREAMS.items():
+                if name != BRIDGE:
+                    runner.write_epoch(build(rows), f"{target_root}/{name}", batch_id)
+        finally:
+            rows.unpersist()
+
+    runner.run(dumps.writeStream.foreachBatch(write_tables), f"{checkpoint_root}/rows")
+    with runner.state_on_disk(spark):
+        runner.append_to_files(WAREHOUSE_STREAMS[BRIDGE](dumps), f"{target_root}/{BRIDGE}", f"{checkpoint_root}/{BRIDGE}")
+
+
+def read_streamed_table(spark: SparkSession, target_root: str, name: str) -> DataFrame:
+    """A table that ``warehouse_build_stream`` keeps, as of its last whole batch."""
+    if name == BRIDGE:
+        return spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{target_root}/{name}")
+    return runner.all_epochs(spark, f"{target_root}/{name}", WAREHOUSE_SCHEMAS[name])
 
 
 def run_stream_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "stream-warehouse")
     dumps = runner.table_stream(spark, root, "result_dumps", schemas.RESULT_DUMPS)
     warehouse_build_stream(spark, dumps, f"{work}/warehouse", f"{work}/checkpoints")
-    rows = [(name, spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{work}/warehouse/{name}").count())
-            for name in WAREHOUSE_STREAMS]
+    rows = [(name, read_streamed_table(spark, f"{work}/warehouse", name).count()) for name in WAREHOUSE_STREAMS]
     return spark.createDataFrame(rows, "table_name string, rows bigint")

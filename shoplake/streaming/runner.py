@@ -17,6 +17,8 @@ stops. Restarting with the same checkpoint picks up only new input.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,6 +27,8 @@ from pyspark.sql.types import StructType
 from ..sources.hadoop_fs import committed_subdirs
 
 EPOCH_PREFIX = "epoch-"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
@@ -50,13 +54,38 @@ def run(writer: DataStreamWriter, checkpoint: str, path: str | None = None, time
     return query
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries first started inside keep their state in RocksDB, so it may outgrow the executors' memory.
+
+    For queries whose state grows with everything they have seen. A query that already
+    has a checkpoint keeps the kind of store that it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def write_epoch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write what one micro-batch gave into a folder of its own."""
+    df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{EPOCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+
+def all_epochs(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The rows of all batches, each batch once even if it was replayed (empty before the first batch)."""
+    folders = {path.rsplit("-", 1)[0]: path for path in committed_subdirs(spark, out_dir, EPOCH_PREFIX)}
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders.values())
+
+
 def complete_to_epochs(df: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Run a complete-mode aggregate, writing each batch's full result to its own folder."""
-    def write_epoch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(
-            f"{out_dir.rstrip('/')}/{EPOCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-
-    run(df.writeStream.outputMode("complete").foreachBatch(write_epoch), checkpoint)
+    run(df.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, batch_id: write_epoch(batch, out_dir, batch_id)), checkpoint)
 
 
 def latest_epoch(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:

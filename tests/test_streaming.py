@@ -4,6 +4,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoplake import schemas
@@ -126,10 +128,47 @@ def test_stream_land_exports_counts(spark, data_root):
     assert got == exp
 
 
-def test_watermarked_hours_emit_once(spark, data_root):
-    out = jobs.run_stream_orders_per_hour_watermarked(spark, data_root)
-    rows = out.collect()
-    assert len({r.window_start for r in rows}) == len(rows)
+def test_stopped_warehouse_batch_is_replayed_once(spark, data_root, monkeypatch):
+    dumps = read_table(spark, data_root, "result_dumps")
+    src, rest = staged(dumps, 4)
+    work = fresh_work_dir(spark, "stream-test")
+    build = lambda: jobs.warehouse_build_stream(spark, source(spark, src, schemas.RESULT_DUMPS), f"{work}/wh", f"{work}/ck")
+    build()
+    arrive(src, rest)
+    with monkeypatch.context() as stopped:
+        def stop(rows):
+            raise OSError("made up for the test")
+        stopped.setitem(jobs.WAREHOUSE_STREAMS, "Productos", stop)
+        with pytest.raises(StreamingQueryException):
+            build()
+    build()
+    for name, batch in jobs.WAREHOUSE_STREAMS.items():
+        assert_same_rows(spark_rows(jobs.read_streamed_table(spark, f"{work}/wh", name)),
+                         spark_rows(batch(dumps).select(*jobs.WAREHOUSE_SCHEMAS[name].names)), name)
+
+
+def test_watermark_drops_only_rows_later_than_a_day(spark):
+    hour, day = 3_600_000, 86_400_000
+    start = 20_000 * day
+    # Made-up arrivals, one list of order times per micro-batch.
+    arrivals = [[start, start + 1, start + 20 * hour],
+                [start + 30 * hour],              # moves the watermark to six hours after the start
+                [start + 20 * hour],              # late, but by less than a day; the first hour is emitted
+                [start + 2],                      # too late
+                [start + 4 * day], [start + 4 * day]]
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    for n, times in enumerate(arrivals):
+        rows = spark.createDataFrame([(f"o{n}", t) for t in times], "order_id string, created_at bigint")
+        rows.coalesce(1).write.parquet(f"{src}-staged/{n}")
+        part = next(f for f in os.listdir(f"{src}-staged/{n}") if f.endswith(".parquet"))
+        shutil.copy(f"{src}-staged/{n}/{part}", f"{src}/{n}.parquet")
+        os.utime(f"{src}/{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    work = fresh_work_dir(spark, "stream-test")
+    hours = jobs.orders_per_hour_stream(source(spark, src, schemas.SHOP_ORDERS), "1 day")
+    runner.append_to_files(hours, f"{work}/out", f"{work}/ck")
+    emitted = spark.read.schema(jobs.HOURLY).parquet(f"{work}/out").select(
+        ((F.unix_millis("window_start") - start) / hour).cast("int"), "orders")
+    assert sorted(tuple(r) for r in emitted.collect()) == [(0, 2), (20, 2), (30, 1)]
 
 
 def test_latest_stock_upserts_restart(spark, data_root):
