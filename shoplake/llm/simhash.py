@@ -95,6 +95,9 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOC
     reaches the same halfway point. Such points lie within ``max_bits`` of each other for
     an even ``max_bits``; an odd one is checked again. No link is lost or added, as far as
     what is reachable goes.
+
+    Each fingerprint fans out into dozens of cells, which Spark's size estimates leave out:
+    the joins ask for a sort-merge, or it would broadcast all cells through the driver.
     """
     if not 0 <= max_bits < blocks <= 32:
         raise ValueError("max_bits must be below the number of blocks, which is 32 at most")
@@ -115,7 +118,7 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOC
     equal_so_far = F.array(*[F.lit(_signed(m)) for m in masks])
     last = F.element_at(F.array(*[F.lit(choice[-1] + 1) for choice in shared]), F.col("x.choice") + 1)
     equal = F.size(F.filter(F.slice(equal_so_far, F.lit(1), last), lambda m: apart.bitwiseAND(m) == 0))
-    links = cells.alias("x").join(cells.alias("y"), (
+    links = cells.alias("x").join(cells.alias("y").hint("merge"), (
         (F.col("x.choice") == F.col("y.choice")) & (F.col("x.cell") == F.col("y.cell")) & (a < b)
         & (F.bit_count(apart) <= max_bits) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
         & ((equal == blocks - max_bits) if not has_crowded else F.lit(True)))).select(a.alias("a"), b.alias("b"))
@@ -125,11 +128,11 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOC
     halfway = in_crowded.select("fingerprint", F.explode(flips).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("halfway"))
     if max_bits % 2:
-        met = halfway.alias("x").join(halfway.alias("y"), "halfway").where(
+        met = halfway.alias("x").join(halfway.alias("y").hint("merge"), "halfway").where(
             (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)).select(a.alias("a"), b.alias("b"))
     else:
         first = halfway.groupBy("halfway").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n"))
-        met = halfway.join(first.where("n > 1"), "halfway").where("a < fingerprint").select(
+        met = halfway.join(first.where("n > 1").hint("merge"), "halfway").where("a < fingerprint").select(
             "a", F.col("fingerprint").alias("b"))
     return links.union(met).distinct()
 
@@ -146,11 +149,11 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     marked = stored(fingerprints(documents, shingle_words), "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     labels = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    members = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    members = distinct.join(labels.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = stored(members.join(smallest, "component").select("fingerprint", "component_id"), "near-groups")
-    return marked.join(groups, "fingerprint").select(
+    groups = stored(members.join(smallest.hint("merge"), "component").select("fingerprint", "component_id"), "near-groups")
+    return marked.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
