@@ -99,6 +99,15 @@ def test_near_links_reach_what_brute_force_reaches(spark, max_bits, crowded):
     assert groups(top) == groups(lambda p: found.get(p, p))
 
 
+@pytest.mark.parametrize("crowded", [10_000, 3])
+def test_cells_are_not_broadcast(spark, crowded):
+    """Spark takes dozens of cells per fingerprint for the size of the fingerprints: a broadcast would fill the driver."""
+    frame = spark.createDataFrame([(i,) for i in range(50)], "fingerprint long")
+    plan = simhash.near_links(frame, crowded=crowded)._jdf.queryExecution().executedPlan().toString()
+    fanned_out = [line for line in plan.splitlines() if "Join [" in line and ("Inner" in line)]
+    assert fanned_out and all("SortMergeJoin" in line for line in fanned_out)
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
