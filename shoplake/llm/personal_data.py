@@ -49,7 +49,7 @@ def is_valid(kind: int, text: str) -> bool:
     digits = re.sub("[^0-9]", "", text)
     if KINDS[kind] == "ip":
         parts = re.findall("[0-9]+", text)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts)
     if KINDS[kind] == "card":
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
     return 9 <= len(digits) <= 15 if KINDS[kind] == "phone" else True
@@ -279,9 +279,11 @@ def train_field(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> ShapeFie
 def personal_data(documents: DataFrame, field: ShapeField) -> DataFrame:
     """Every document's personal data.
 
-    Returns doc_id, the number of finds per kind, base_sha256 (digest of the pattern finds)
-    and spans (all finds) written as kind:start:end in code points, joined by commas, in
-    order of start and then of kind. Null and empty texts have none. One row per input row.
+    Returns doc_id, the number of pattern finds per kind, base_sha256 (their digest) and
+    spans (all finds, those of the random field included) written as kind:start:end in code
+    points, joined by commas, in order of start and then of kind. The counts and the digest
+    thus depend on the text alone, not on what the field has learnt. Null and empty texts
+    have none. One row per input row.
     """
     model = documents.sparkSession.sparkContext.broadcast(field)  # a few thousand weights, whatever the input
     written = lambda spans: ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
@@ -291,7 +293,7 @@ def personal_data(documents: DataFrame, field: ShapeField) -> DataFrame:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
                 found = find_spans([t or "" for t in part["text"].to_pylist()], model.value)
-                counts = [pa.array([sum(k == kind for _, k, _ in every) for _, every in found], pa.int64())
+                counts = [pa.array([sum(k == kind for _, k, _ in base) for base, _ in found], pa.int64())
                           for kind in range(len(KINDS))]
                 digests = [hashlib.sha256(written(base).encode()).hexdigest() for base, _ in found]
                 yield pa.RecordBatch.from_arrays(

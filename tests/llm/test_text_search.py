@@ -109,6 +109,24 @@ def test_personal_data(spark):
     assert rows[5].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_counts_do_not_depend_on_the_random_field(spark):
+    # A number made up for the test: from its usual form, the field learns forms that no pattern covers.
+    training = [f"order {i} paid with 4111 1111 1111 1111 today" for i in range(100)]
+    field = personal_data.fit_field(*personal_data.labelled_chains(training))
+    texts = ["order 7 paid with 4111.1111.1111.1111 today", "order 7 paid with 4111 1111 1111 1111 today"]
+    rows = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), field)
+    dotted, spaced = sorted(rows.collect())
+    assert dotted.spans == spaced.spans == "card:18:37" and (dotted.n_card, spaced.n_card) == (0, 1)
+    assert dotted.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_address_parts_may_have_many_zeros():
+    # An address made up for the test.
+    text = "0" * 5000 + ".0.0." + "0" * 5000 + "7"
+    assert personal_data.pattern_spans(text)[0] == (0, 1, len(text))
+    assert not personal_data.is_valid(1, "0256.1.1.1")
+
+
 def test_vectors_of_one_direction_tie(spark):
     rows = [(i, [float(k * (1 + i % 37)) for k in (1, 2, 3)]) for i in range(400)] + [(999, [3.0, -1.0, 0.5])]
     frame = spark.createDataFrame(rows, "vec_id long, vector array<float>")
