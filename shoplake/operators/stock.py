@@ -11,7 +11,7 @@ from ..functions import items as it
 from ..functions.timestamps import day_first_millis, epoch_millis, epoch_text_millis, first_time
 from .integrity import ORDER_KEY
 from .reports import LOW_STOCK_THRESHOLD
-from .versions import product_lines
+from .versions import dealt_out, product_lines
 
 
 def low_stock_periods(readings: DataFrame, threshold: float = LOW_STOCK_THRESHOLD) -> DataFrame:
@@ -42,8 +42,9 @@ def oversold_orders(orders: DataFrame, readings: DataFrame) -> DataFrame:
     spread over its days; a day starts with the last reading of the days before.
     """
     placed = F.min("created_at").over(Window.partitionBy(*ORDER_KEY))
-    lines = (product_lines(orders.withColumn("ordered_at", placed).where("ordered_at IS NOT NULL"),
-                           F.filter("items", lambda x: x["product_id"].isNotNull() & (x["product_id"] != "")))
+    named = dealt_out(orders.select(*ORDER_KEY, "created_at", F.filter(
+        "items", lambda x: x["product_id"].isNotNull() & (x["product_id"] != "")).alias("items")), *ORDER_KEY)
+    lines = (product_lines(named.withColumn("ordered_at", placed).where("ordered_at IS NOT NULL"), F.col("items"))
              .groupBy(*ORDER_KEY, "product_id").agg(F.max("ordered_at").alias("ordered_at"),
                                                     F.max("units").alias("units")))
     reading = F.struct(F.col("created_at").alias("read_at"), "reading_no", F.col("stock_available").alias("stock"))
@@ -59,8 +60,8 @@ def oversold_orders(orders: DataFrame, readings: DataFrame) -> DataFrame:
         "reading IS NOT NULL").withColumn("at", F.col("reading.read_at"))
     so_far = Window.partitionBy("product_id", "day").orderBy(
         "at", F.col("line").isNotNull(), "reading.reading_no").rowsBetween(Window.unboundedPreceding, 0)
-    matched = known.unionByName(carried).unionByName(wanted, allowMissingColumns=True).withColumn(
-        "last", F.last("reading", ignorenulls=True).over(so_far))
+    met = known.unionByName(carried).unionByName(wanted, allowMissingColumns=True)
+    matched = dealt_out(met, "product_id", "day").withColumn("last", F.last("reading", ignorenulls=True).over(so_far))
     return matched.where(F.col("line").isNotNull() & (F.col("line.units") > F.col("last.stock"))).select(
         "line.tenant_id", "line.order_id", "product_id", F.col("at").alias("ordered_at"), "line.units",
         "last.stock", "last.read_at")

@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from .integrity import ORDER_KEY
 
 
+#: Partitions per shuffle partition of the session for steps that sort and group the same rows several times.
+FINER = 4
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows shuffled by ``keys`` into partitions small enough to be sorted and grouped several times in memory.
+
+    Left to itself, Spark merges partitions up to a size measured on compressed rows. Order
+    rows are many times larger in memory, where each step of a task holds them once more.
+    """
+    parts = FINER * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *keys)
+
+
 def product_lines(orders: DataFrame, items: Column) -> DataFrame:
     """Units and revenue per product within each row of an order, from the given ``items``.
 
