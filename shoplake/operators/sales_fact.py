@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import items as it
 from .integrity import ORDER_KEY
 from .profiling import canonical_tenant
-from .versions import product_lines
+from .versions import dealt_out, product_lines
 
 #: Parts into which the lines of one product are split for the catalog lookup.
 PRODUCT_PARTS = 16
 
 
-def latest_versions(orders: DataFrame) -> DataFrame:
-    """The rows of each order with its greatest created_at (null lowest); several where rows tie."""
+def latest_versions(orders: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """The rows of each order with its greatest created_at (null lowest), several where rows tie, with the ``wanted`` items.
+
+    Other items are left out before the rows are shuffled.
+    """
+    orders = dealt_out(orders.withColumn("items", F.filter("items", wanted)), *ORDER_KEY)
     latest = F.max("created_at").over(Window.partitionBy(*ORDER_KEY))
     return orders.withColumn("latest", latest).where(F.col("created_at").eqNullSafe(F.col("latest"))).drop("latest")
 
@@ -28,9 +34,9 @@ def sales_fact(orders: DataFrame, products: DataFrame) -> DataFrame:
     rows with the product's id, whatever their tenant.
     """
     order = Window.partitionBy(*ORDER_KEY)
-    headed = latest_versions(orders).withColumns(
+    headed = latest_versions(orders, it.is_valid_item).withColumns(
         {"user_id": F.max("user_id").over(order), "status": F.max("status").over(order)})
-    lines = product_lines(headed, F.filter("items", it.is_valid_item)).groupBy(*ORDER_KEY, "product_id").agg(
+    lines = product_lines(headed, F.col("items")).groupBy(*ORDER_KEY, "product_id").agg(
         *[F.max(c).alias(c) for c in ("user_id", "status", "created_at", "units", "revenue")])
     price = F.when(~F.isnan("price"), F.col("price"))
     catalog = products.groupBy("product_id").agg(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions import items as it
 from ..operators import (baskets, buyers, catalog_search, history, integrity, lake_warehouse, models, order_feed, profiling, sales,
                          sales_fact, stock, tenants)
 from ..schemas import KV_EXPORTS, LAKE_TABLES
@@ -210,7 +211,7 @@ def run_build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     target = WarehouseTarget(root=fresh_work_dir(spark, "sales-fact"))
     orders = read_lake(spark, root, "shop_orders")
     fact = sales_fact.sales_fact(orders, read_lake(spark, root, "products"))
-    write_rejects(target, lake_warehouse.invalid_items(sales_fact.latest_versions(orders)))
+    write_rejects(target, lake_warehouse.invalid_items(sales_fact.latest_versions(orders, lambda x: ~it.is_valid_item(x))))
     append(target, fact, "SalesFact", fact.columns)
     stored = target.read(spark, "SalesFact", fact.schema)
     return fact if stored is None else stored
