@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,18 +76,32 @@ def sales_cube(fact: DataFrame) -> DataFrame:
 
     One row per subset of the three (``level``) and combination of values; members outside
     the level are null. Tenants are taken without surrounding white space, in lower case.
-    Distinct counts are reduced per key before the shuffle, so the grand total has no hot task.
+
+    The rows are dealt out once, by buyer. An order has one buyer, tenant and month in the
+    sales fact, so each task counts its own orders and buyers for all levels, and only
+    these counts are added up across tasks.
     """
     members = ["tenant", "brand", "month"]
-    rows = fact.select(canonical_tenant("tenant_id").alias("tenant"), "brand", F.trunc("day", "month").alias("month"),
-                       F.struct(*ORDER_KEY).alias("order"), "user_id", "units", "revenue")
-    inside = [F.when(F.grouping(m) == 0, F.lit(m)) for m in members]
-    level = F.concat_ws("+", *inside)
-    return rows.cube(*members).agg(
-        F.when(level == "", "all").otherwise(level).alias("level"), F.count_distinct("order").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"), F.sum("units").alias("units"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue")).select(
-        "level", *members, "orders", "buyers", "units", "revenue")
+    totals = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
+    # Orders without a buyer are spread by their ids.
+    owner = ["owner", "user_id"]
+    rows = dealt_out(fact.select(
+        F.coalesce("user_id", "order_id").alias("owner"), "user_id", canonical_tenant("tenant_id").alias("tenant"), "brand",
+        F.trunc("day", "month").alias("month"), F.struct(*ORDER_KEY).alias("order"), "units", "revenue"), "owner")
+    brands = rows.groupBy(*owner, *members, "order").agg(*totals)
+    first = F.row_number().over(Window.partitionBy("owner", "order").orderBy("brand")) == 1
+    cells = brands.withColumn("first", first.cast("int")).groupBy(*owner, *members).agg(
+        F.count("*").alias("brand_orders"), F.sum("first").alias("orders"), *totals)
+    # An order counts once for each of its brands where a level has brands, and else once.
+    levels = F.array(*[F.struct(
+        F.lit("+".join(level) or "all").alias("level"), *[F.when(F.lit(m in level), F.col(m)).alias(m) for m in members],
+        F.col("brand_orders" if "brand" in level else "orders").alias("orders"))
+        for size in range(len(members) + 1) for level in combinations(members, size)])
+    per_buyer = cells.select(*owner, F.explode(levels).alias("at"), "units", "revenue").select(
+        *owner, "at.*", "units", "revenue").groupBy(*owner, "level", *members).agg(F.sum("orders").alias("orders"), *totals)
+    return per_buyer.groupBy("level", *members).agg(
+        F.sum("orders").alias("orders"), F.count("user_id").alias("buyers"), F.sum("units").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
 
 
 SALES_CUBE_SQL = f"""

@@ -37,6 +37,35 @@ def test_equals_sql(spark, data_root, name):
     assert_same_rows(spark_rows(job(spark, data_root)), expected)
 
 
+def shuffled_rows(plan):
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_order_rows_are_dealt_into_small_partitions(spark, small_root):
+    """Steps that sort and group order rows several times get partitions that Spark does not merge again."""
+    tables = analytics.lake_tables(spark, small_root)
+    readings = spark.read.parquet(os.path.join(small_root, "stock_readings.parquet"))
+    for frame in (sales_fact.sales_fact(tables["shop_orders"], tables["products"]),
+                  stock.oversold_orders(tables["shop_orders"], readings)):
+        shuffles = shuffled_rows(frame._jdf.queryExecution().executedPlan().toString())
+        assert any("(tenant_id" in line and ", 32), REPARTITION_BY_NUM" in line for line in shuffles)
+
+
+def test_cube_shuffles_rows_once(spark):
+    # Made-up sales: an order of two brands, one buyer in two tenants, an order without a buyer.
+    fact = spark.createDataFrame(
+        [(" T ", "o1", "u", "x", 1, 2), (" T ", "o1", "u", "y", 1, 3), ("s", "o1", "u", "x", 1, 5), ("t", "u", None, None, 1, 7)],
+        "tenant_id string, order_id string, user_id string, brand string, units long, revenue int").selectExpr(
+        "*", "DATE'2024-05-06' AS day").withColumn("revenue", F.col("revenue").cast("decimal(28,2)"))
+    cube = sales_fact.sales_cube(fact)
+    rows = {tuple(r)[:3]: tuple(r)[4:] for r in cube.collect()}
+    assert rows["all", None, None] == (3, 1, 4, 17)
+    assert rows["tenant", "t", None] == (2, 1, 3, 12) and rows["brand", None, "x"] == (2, 1, 2, 7)
+    assert rows["brand", None, None] == (1, 0, 1, 7) and rows["tenant+brand", "t", "y"] == (1, 1, 1, 3)
+    assert len(shuffled_rows(cube._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1])) == 2
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+
+
 def test_oversold_reads_across_days_and_ties(spark):
     day = 86_400_000
     item = ("p", 1)
