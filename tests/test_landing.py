@@ -244,6 +244,20 @@ def test_incremental_land_survives_stops(spark, data_root):
     assert got == dict(counts)
 
 
+def test_batches_grow_with_the_export(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up export lines, one per page.
+    exports = spark.range(60).select(F.col("id").alias("page_no"), F.lit("orders").alias("source_table"), F.format_string(
+        '{"Item": {"order_id": {"S": "o%d"}}}', "id").alias("item"), F.col("id").alias("line_no"))
+    work = fresh_work_dir(spark, "incremental-test")
+    batches = []
+    landing.incremental_land(spark, exports, f"{work}/lake", f"{work}/state", pages_per_batch=4, after_batch=batches.append)
+    assert batches == [(0, 3), (4, 11), (12, 27), (28, 59)]
+    landed = landing.read_landed(spark, f"{work}/lake", "orders")
+    assert sorted(r.order_id for r in landed.collect()) == sorted(f"o{i}" for i in range(60))
+
+
 def test_partly_written_batch_is_replaced_by_a_smaller_one(spark, data_root, monkeypatch):
     from shoplake.sources.tables import read_table
     exports = read_table(spark, data_root, "kv_exports")
