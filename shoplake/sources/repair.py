@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from . import hadoop_fs
 from .warehouse import BATCH, WarehouseTarget
@@ -19,38 +20,41 @@ class Repair(NamedTuple):
 
 
 def row_balance(held: DataFrame, due: DataFrame) -> DataFrame:
-    """Every distinct row of either table with how often each holds it, as ``__held`` and ``__due``.
+    """How many more of each distinct row ``due`` holds than ``held``, as ``gap``: below zero for surplus rows.
 
-    Rows are compared over all columns of ``due``; null equals null. Repeats are summed
-    before the one shuffle.
+    Rows are compared over all columns of ``due``; null equals null. Only 96 bits of hashes
+    stand for a row in the shuffle, whatever its width; two different rows among a billion
+    share them with a chance of one in a hundred billion. Nested columns, whose inner nulls
+    the hashes leave out, are compared as they are.
     """
     columns = due.columns
-    both = held.select(*columns, F.lit(1).alias("__held"), F.lit(0).alias("__due")).unionByName(
-        due.select(*columns, F.lit(0).alias("__held"), F.lit(1).alias("__due")))
-    return both.groupBy(*columns).agg(F.sum("__held").alias("__held"), F.sum("__due").alias("__due"))
+    both = held.select(*columns, F.lit(-1).alias("__side")).unionByName(due.select(*columns, F.lit(1).alias("__side")))
+    nested = [f.name for f in both.schema if isinstance(f.dataType, (ArrayType, MapType, StructType, VariantType))]
+    flat = [part for c in columns if c not in nested for part in (F.col(c).isNull(), F.col(c))] or [F.lit(0)]
+    return both.groupBy(F.xxhash64(*flat).alias("__long_hash"), F.hash(*flat).alias("__short_hash"), *nested).agg(
+        F.sum("__side").alias("gap"))
 
 
 def repair_table(spark: SparkSession, target: WarehouseTarget, table: str, due: DataFrame) -> Repair:
     """Add the rows that ``table`` lacks against ``due`` and remove those that it holds too often.
 
-    The corrected table is written beside the stored one, counting the differences on the
-    way, and takes its place only if there are any. The old folder is kept under
+    The corrected table is written beside the stored one and compared with it. It takes
+    its place only if there are any differences. The old folder is kept under
     ``_replaced`` in the target's root, for its owner to remove; it comes back if the
     exchange fails.
     """
     if not target.root:
         raise ValueError("only Parquet targets can be repaired")
     stored = target.read(spark, table)
-    gap = F.col("__due") - F.col("__held")
-    seen = Observation(f"repair_{table}")
-    balance = row_balance(due.limit(0) if stored is None else stored, due).observe(
-        seen, F.sum(F.greatest(gap, F.lit(0))).alias("missing"), F.sum(F.greatest(-gap, F.lit(0))).alias("surplus"),
-        F.sum("__due").alias("rows_after"))
-    corrected = balance.withColumn("__copy", F.explode(F.expr("array_repeat(0, cast(__due AS int))")))
     tag, root = uuid.uuid4().hex, target.root.rstrip("/")
     staging, replaced = f"{root}/_staging/{table}-{tag}", f"{root}/_replaced/{table}-{tag}"
-    corrected.select(*due.columns).write.parquet(f"{staging}/{BATCH}=b{tag}")
-    found = Repair(*(int(seen.get[name] or 0) for name in Repair._fields))
+    batch, written = f"{staging}/{BATCH}=b{tag}", Observation(f"repair_{table}")
+    due.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(batch)
+    corrected = spark.read.schema(due.schema).parquet(batch)
+    gap = F.col("gap")
+    differences = row_balance(corrected.limit(0) if stored is None else stored, corrected).agg(
+        F.sum(F.greatest(gap, F.lit(0))).alias("missing"), F.sum(F.greatest(-gap, F.lit(0))).alias("surplus")).first()
+    found = Repair(differences["missing"] or 0, differences["surplus"] or 0, int(written.get["rows"]))
     if not found.missing and not found.surplus:
         hadoop_fs.remove_own_folder(spark, staging)
         return found

@@ -157,6 +157,16 @@ def test_repair_adds_missing_and_removes_surplus_rows(spark):
     assert target.read(spark, "T", due.schema).count() == 0
 
 
+def test_repair_shuffles_hashes_instead_of_whole_rows(spark):
+    from shoplake.sources.repair import row_balance
+    shape = "a string, b string, parts array<string>"
+    due = spark.createDataFrame([("x", None, ["p", None]), ("x", None, ["p", None]), ("y", "z", None)], shape)
+    held = spark.createDataFrame([(None, "x", ["p", None]), ("x", None, [None, "p"]), ("y", "z", None)], shape)
+    balance = row_balance(held, due)
+    assert not {"a", "b"} & set(balance.columns)
+    assert sorted(r.gap for r in balance.collect()) == [-1, -1, 0, 2]
+
+
 def test_failed_repair_leaves_the_table(spark, monkeypatch):
     import pytest
 
