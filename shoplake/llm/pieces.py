@@ -26,14 +26,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ..sources.tables import table_path
+from .common import text_slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Stands for the marker inside the trie: a byte that UTF-8 never uses, so a marker character in a text stays apart.
 MARKER = b"\xff"
 #: How much less than the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
-BATCH_BYTES = 4 << 20
+#: Texts encoded at once. More share more words, but a worker's memory grows with them.
+BATCH_BYTES = 2 << 20
 CELLS = 1 << 20
+RANGES = 1 << 12
 CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [192, 32, 16, 16])
 
 
@@ -131,7 +134,7 @@ def split_words(words: list[bytes], pieces: Pieces) -> tuple[np.ndarray, np.ndar
     flat = np.concatenate(found) if found else np.zeros(0, np.int32)
     starts = np.zeros(len(words), np.int64)
     starts[order] = np.cumsum(counts[order]) - counts[order]
-    return flat[_ranges(starts, counts)], counts
+    return _gathered(flat, starts, counts), counts
 
 
 def _split_block(words: list[bytes], lengths: np.ndarray, pieces: Pieces) -> np.ndarray:
@@ -181,9 +184,20 @@ def _split_block(words: list[bytes], lengths: np.ndarray, pieces: Pieces) -> np.
     return tokens
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The indices start, start + 1, ... of every range, one range after another."""
-    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+def _gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The values from start, start + 1, ... of every range, one range after another.
+
+    Some thousand ranges are copied at a time: the index of a value takes several times its room.
+    """
+    found = np.empty(counts.sum(), values.dtype)
+    filled = 0
+    for begin in range(0, len(counts), RANGES):
+        count = counts[begin:begin + RANGES]
+        ends = np.cumsum(count)
+        index = np.repeat(starts[begin:begin + RANGES] - ends + count, count) + np.arange(ends[-1])
+        found[filled:filled + ends[-1]] = values[index]
+        filled += ends[-1]
+    return found
 
 
 def encode_texts(texts: list[str | None], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +211,7 @@ def encode_texts(texts: list[str | None], pieces: Pieces) -> tuple[np.ndarray, n
         per_text.append(len(own))
     flat, counts = split_words(list(numbers), pieces)
     used = np.array(words, np.int64)
-    ids = flat[_ranges((np.cumsum(counts) - counts)[used], counts[used])]
+    ids = _gathered(flat, (np.cumsum(counts) - counts)[used], counts[used])
     ends = np.concatenate([[0], np.cumsum(counts[used])])[np.cumsum(per_text, dtype=np.int64)]
     return ids, np.diff(ends, prepend=0)
 
@@ -208,16 +222,6 @@ def decode_ids(ids: np.ndarray, pieces: Pieces) -> bytes:
     return text[1:] if text.startswith(b" ") else text
 
 
-def _in_batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str | None]]]:
-    """Rows of about BATCH_BYTES of text; a longer text is alone."""
-    texts, begin, size = batch["text"].to_pylist(), 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= BATCH_BYTES or i == len(texts) - 1:
-            yield batch["doc_id"].slice(begin, i + 1 - begin), texts[begin:i + 1]
-            begin, size = i + 1, 0
-
-
 def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id, token_ids, n_tokens and decoded_sha256 (of the text that the ids decode to) per document.
 
@@ -228,13 +232,14 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.value
         for batch in batches:
-            for doc_ids, texts in _in_batches(batch):
-                ids, counts = encode_texts(texts, table)
+            for part in text_slices(batch, BATCH_BYTES):
+                ids, counts = encode_texts(part["text"].to_pylist(), table)
                 ends = np.cumsum(counts)
                 digests = [hashlib.sha256(decode_ids(ids[e - n:e], table)).hexdigest() for e, n in zip(ends, counts)]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([doc_ids, lists, pa.array(counts), pa.array(digests, pa.string())],
-                                                 ["doc_id", "token_ids", "n_tokens", "decoded_sha256"])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], lists, pa.array(counts), pa.array(digests, pa.string())],
+                    ["doc_id", "token_ids", "n_tokens", "decoded_sha256"])
 
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -1,6 +1,7 @@
 """Piece encoding against SentencePiece's own unigram encoder, and round trips."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -70,3 +71,13 @@ def test_documents(spark, table):
     decoded = p.decode_documents(encoded, table)
     assert sorted((r.doc_id or 0, r.text) for r in decoded.collect()) == sorted((r[0] or 0, r[1] or "") for r in rows)
     assert p.encode_documents(documents.limit(0), table).count() == 0
+
+
+def test_memory_stays_near_the_size_of_the_ids(table):
+    texts = [" ".join(["\U00013000" * 16] * 40)] * 800
+    tracemalloc.start()
+    ids, counts = p.encode_texts(texts, table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids) == counts.sum() > 2_000_000
+    assert peak < 16 * len(ids)
